@@ -1,7 +1,7 @@
 """Two-way counts over many answer pairs, and association tests built on them.
 
 ``pairwise_counts`` counts every pair of coded answers in one scan: each row emits one
-small ``(pair, code_a, code_b)`` struct per column pair, and a partial aggregate folds them
+small ``(pair, code_a, code_b)`` row per column pair, and a partial aggregate folds them
 immediately into a hash map with at most (pairs x levels^2) entries per task.  Only those
 pre-combined counts are shuffled, so the cost does not depend on how skewed the data are.
 """
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canvass.operators.partitioning import spread_narrow_input
 from canvass.operators.stats import chi_square_from_counts, cramers_v
 from canvass.operators.tables import rank_rows
 
@@ -25,18 +26,19 @@ def column_pairs(cols: Sequence[str], against: str | None = None) -> list[tuple[
 
 
 def pairwise_counts(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rows per observed (column_a, code_a, column_b, code_b) with both codes non-null."""
-    cells = [
-        F.when(
-            F.col(a).isNotNull() & F.col(b).isNotNull(),
-            F.struct(F.lit(i).alias("p"), F.col(a).cast("int").alias("a"), F.col(b).cast("int").alias("b")),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
+    """Rows per observed (column_a, code_a, column_b, code_b) with both codes non-null.
+
+    ``stack`` emits one ``(pair, code_a, code_b)`` row per column pair inside the scan's
+    generated code, and the partial aggregate folds them before anything is shuffled.
+    """
+    df = spread_narrow_input(df.select(*sorted({c for pair in pairs for c in pair})))
+    args = []
+    for i, (a, b) in enumerate(pairs):
+        args += [F.lit(i), F.col(a).cast("int"), F.col(b).cast("int")]
     counts = (
-        df.select(F.explode(F.array(*cells)).alias("c"))
-        .filter(F.col("c").isNotNull())
-        .groupBy(F.col("c.p").alias("p"), F.col("c.a").alias("code_a"), F.col("c.b").alias("code_b"))
+        df.select(F.stack(F.lit(len(pairs)), *args).alias("p", "code_a", "code_b"))
+        .filter(F.col("code_a").isNotNull() & F.col("code_b").isNotNull())
+        .groupBy("p", "code_a", "code_b")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     names = df.sparkSession.createDataFrame(

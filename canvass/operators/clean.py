@@ -35,10 +35,12 @@ def column_mode(df: DataFrame, col: str) -> DataFrame:
     """One row, column ``mode``: most frequent non-null value, the smallest on a tie; null if none.
 
     Counted per value with a partial aggregate, then reduced with ``min`` over
-    ``(-count, value)``, which needs no sort and no single-task gather.
+    ``(-count, value)``, which needs no sort and no single-task gather.  Nulls are skipped
+    inside the ``min`` rather than by a filter, so the plan below stays identical to other
+    uses of ``df`` and Spark can reuse its shuffle (for example a deduplication).
     """
-    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    best = F.min(F.struct((-F.col("_n")).alias("neg_n"), F.col(col).alias("value")))
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    best = F.min(F.when(F.col(col).isNotNull(), F.struct((-F.col("_n")).alias("neg_n"), F.col(col).alias("value"))))
     return counts.agg(best.getField("value").alias("mode"))
 
 

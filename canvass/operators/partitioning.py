@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when it has fewer partitions than cores.
+
+    A table stored as one or two large row groups scans in one or two tasks, and every
+    per-row step before the first shuffle (parsing, fan-out, partial aggregation) would run
+    there.  Inputs that already have at least one partition per core, as any large table
+    does, are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

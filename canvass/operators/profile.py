@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.calendar import try_parse_submitted_at
-from canvass.operators.clean import column_mode, drop_duplicates
+from canvass.operators.clean import column_mode
 
 
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
@@ -112,7 +112,7 @@ def cleaning_audit(raw: DataFrame, impute_col: str = "self_employed", ts_col: st
     deduplicated rows.  Deduplication runs once and all figures come from its groups.
     """
     groups = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    mode = column_mode(drop_duplicates(raw), impute_col).scalar()
+    mode = column_mode(groups, impute_col).scalar()
     ts = try_parse_submitted_at(F.col(ts_col))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw_rows"),

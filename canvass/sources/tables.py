@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from canvass.functions.missing import null_if_missing
+from canvass.operators.partitioning import spread_narrow_input
 from canvass.schema import RAW_COLUMNS
 
 
@@ -21,7 +22,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_survey(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw survey responses with missing-value tokens turned into nulls, 17 text columns in table order."""
+    """Raw survey responses with missing-value tokens turned into nulls, 17 text columns in table order.
+
+    Not spread: the first step over raw rows is usually a full-row deduplication, whose
+    own shuffle already distributes the work; an extra round-robin pass costs more than
+    it saves.
+    """
     raw = read_table(spark, base_dir, "survey_raw")
     return raw.select(*[null_if_missing(c).alias(c) for c in RAW_COLUMNS])
 
@@ -37,5 +43,5 @@ def read_codebook(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw CSV upload lines (upload_id, file_name, received_at, line_no, line)."""
-    return read_table(spark, base_dir, "csv_lines")
+    """Raw CSV upload lines (upload_id, file_name, received_at, line_no, line), spread over all cores when stored narrowly."""
+    return spread_narrow_input(read_table(spark, base_dir, "csv_lines"))
