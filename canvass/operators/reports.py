@@ -55,14 +55,15 @@ def outcomes_by_family_history(coded: DataFrame) -> DataFrame:
 def treatment_by_gender(coded: DataFrame) -> DataFrame:
     """Treatment rate by gender (n, mean, std, sem) with the gender x treatment chi-square test on every row.
 
-    The one-row test result enters through scalar subqueries, so no join is planned.
+    The one-row test result enters as one scalar subquery (a struct of both figures), so no
+    join is planned and the test runs once.
     """
     agg = coded.filter(F.col("gender").isNotNull()).groupBy("gender").agg(
         F.avg("treatment").alias("mean"),
         F.count("treatment").alias("n"),
         F.stddev_samp("treatment").alias("std"),
     )
-    test = chi_square(coded, "gender", "treatment")
+    test = chi_square(coded, "gender", "treatment").select(F.struct("chi2", "p_value").alias("t")).scalar()
     label = decode_column("gender", {0: "Female", 1: "Male"})
     return agg.select(
         label.alias("gender"),
@@ -70,8 +71,8 @@ def treatment_by_gender(coded: DataFrame) -> DataFrame:
         F.col("n").cast("bigint").alias("n"),
         "std",
         F.try_divide(F.col("std"), F.sqrt(F.col("n").cast("double"))).alias("sem"),
-        test.select("chi2").scalar().alias("chi2"),
-        test.select("p_value").scalar().alias("p_value"),
+        test.getField("chi2").alias("chi2"),
+        test.getField("p_value").alias("p_value"),
     )
 
 
