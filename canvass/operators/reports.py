@@ -80,7 +80,7 @@ def outcomes_by_days_indoors(coded: DataFrame, codebook: DataFrame) -> DataFrame
     """Mean, std, sem and the groups-based variant of five outcomes per days-indoors level, long form.
 
     ``sem`` = std / sqrt(values in the group); ``sem_by_groups`` = std / sqrt(number of
-    days-indoors levels present), the variant the original chart used.
+    days-indoors levels present), a variant some charts use for their error bars.
     """
     stats = group_stats(coded, ["days_indoors"], OUTCOMES_BY_DAYS_INDOORS, "outcome")
     levels = stats.select("days_indoors").distinct().agg(F.count(F.lit(1))).scalar()
@@ -184,7 +184,7 @@ def treatment_by_coping(coded: DataFrame) -> DataFrame:
 def gender_counts_by_occupation(coded: DataFrame) -> DataFrame:
     """Female and male counts, totals and half-up rounded shares per occupation.
 
-    Follows the original Spark report: gender 0 is female and anything else (null
+    Labelling rules of this report: gender 0 is female and anything else (null
     included) male; a null occupation is its own group; an empty count is null and makes
     the total and both shares null.  Fails before reading data if ``occupation`` or
     ``gender`` is missing.

@@ -1,6 +1,6 @@
 """Streaming ingest of CSV upload lines and running aggregates over the ingested records.
 
-Pipeline:
+Flow:
 
 1. :func:`start_upload_ingest` - upload lines -> parsed records.  Lines of one upload
    share ``received_at``; header lines (line 1) are joined to record lines with a
