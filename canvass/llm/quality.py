@@ -75,11 +75,11 @@ class QualityModel:
     meta: Transformer
     both: Transformer
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``bad``, the probability from 0 to 1, to every document; nothing is shuffled."""
-        rest = [F.col(f"`{c}`") for c in docs.columns]
-        seen = _with_scores(self.features.transform(views(docs)), self.words, self.meta)
-        return self.both.transform(seen).select(*rest, vector_to_array("probability")[1].alias("bad"))
+    def score(self, docs: DataFrame, name: str = "bad") -> DataFrame:
+        """Add ``name``, the probability from 0 to 1, to every document; nothing is shuffled."""
+        pages = docs.select(F.struct("*").alias("_row"), "text", "lang", "source")
+        seen = _with_scores(self.features.transform(views(pages)), self.words, self.meta)
+        return self.both.transform(seen).select("_row.*", vector_to_array("probability")[1].alias(name))
 
 
 def _with_scores(seen: DataFrame, *models: Transformer) -> DataFrame:
@@ -144,13 +144,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folder: str, labelled: int =
     return QualityModel(features, words, meta, both)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """Add ``bad``, the calibrated probability that a document is of low quality or toxic, to all of ``docs``.
+def score_quality(docs: DataFrame, labels: DataFrame, folder: str, name: str = "bad") -> DataFrame:
+    """Add ``name``, the calibrated probability that a document is of low quality or toxic, to all of ``docs``.
 
-    Without labels of both sorts nothing can be told: ``bad`` is null.
+    Without labels of both sorts nothing can be told: the column is null.
     """
-    model = fit_quality(docs, labels, folder)
-    return docs.withColumn("bad", F.lit(None).cast("double")) if model is None else model.score(docs)
+    model = fit_quality(docs.select("doc_id", "text", "lang", "source"), labels, folder)
+    return docs.withColumn(name, F.lit(None).cast("double")) if model is None else model.score(docs, name)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ be run again on its own.  Documents are known by ``doc_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.corpus import read_documents, word_count
@@ -21,13 +21,17 @@ from canvass.plans.workspace import new_output_dir, written
 from canvass.sources.tables import read_table
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def drop_bad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely than not of low quality or toxic.
 
     The classifier learns from the table ``labels``; without labels all documents stay.
     """
-    scored = score_quality(docs, read_table(spark, sf_dir, "labels"), new_output_dir(spark, "pipeline/quality"))
-    return scored.filter(F.coalesce("bad", F.lit(0.0)) < 0.5).select(docs.columns)
+    scored = score_quality(docs, read_table(spark, sf_dir, "labels"), new_output_dir(spark, "pipeline/quality"), "_bad")
+    return scored.filter(F.coalesce("_bad", F.lit(0.0)) < 0.5).drop("_bad")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,13 +46,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     single = docs.join(out.select("doc_id"), "doc_id", "left_anti")
     gone = out.filter("not repeated").select("doc_id")
     once = docs.join(out.filter("repeated").join(gone, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(once).select(docs.columns)
+    return single.unionByName(once).select(_columns(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of texts linked by 80 percent equal five-word shingles keep one document."""
     linked = link_texts(docs, new_output_dir(spark, "pipeline/near"))
-    return docs.join(linked.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(linked.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(_columns(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     folder = new_output_dir(spark, "pipeline/mix")
     sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), f"{folder}/sizes")
-    mixed = written(mix(sizes, cycling_schedules(sizes)).select("doc_id", F.explode("positions").alias("position")), f"{folder}/positions")
-    return docs.join(mixed, "doc_id").orderBy("position", "doc_id").select(docs.columns)
+    mixed = written(mix(sizes, cycling_schedules(sizes)).select("doc_id", F.explode("positions").alias("_position")), f"{folder}/positions")
+    return docs.join(mixed, "doc_id").orderBy("_position", "doc_id").select(_columns(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
