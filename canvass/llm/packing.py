@@ -73,7 +73,7 @@ def plan_windows(histogram: dict[int, int], classes: int) -> list[tuple[int, int
     rows, taken, windows = [], np.zeros(classes + 1, int), 0
     for i in np.argsort(-repeats, kind="stable"):
         need = uses[1:, i]
-        n = min([int(repeats[i]), *((counts[1:] - taken[1:])[need > 0] // need[need > 0]).astype(int)])
+        n = int(min([repeats[i], *((counts[1:] - taken[1:])[need > 0] // need[need > 0])]))
         if n <= 0:
             continue
         for place, length in enumerate(ways[i]):

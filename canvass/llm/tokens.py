@@ -29,6 +29,16 @@ SAFE_CUT = re.compile(r"(?<=[^\s\u2581])(?= [^\s\u2581])")
 
 WHITE_RUN = re.compile(r"\s\s")
 
+#: A comma or full stop that doesn't follow a letter or number, and so may belong to what is before it.
+LOOSE_MARK = re.compile(r"(?:^|[\W_\u0130])[.,]")
+
+#: A plain word: Latin letters that no normal form changes.
+PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+#: Byte-level vocabularies write each byte as a character: printable ones as themselves, the others from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 UINT32 = np.dtype("<u4")
 
 
@@ -69,12 +79,13 @@ def cut_at_spaces(text: str, length: int) -> list[str]:
 
 
 class WordEncoder:
-    """Token ids of whole texts by the ``tokenizers`` library, remembering stretches it has seen.
+    """Token ids of whole texts by the ``tokenizers`` library, remembering words it has seen.
 
-    The vocabularies meant here split a text at white space before they merge, so a
-    text may be cut in front of each single space between words without changing its ids.
-    Most such stretches have been met before, and only new ones are encoded.  Special strings
-    inside a text are handled as the library does by default; none are added.
+    The vocabularies meant here split a text into words and marks before they merge, so a text may
+    be cut in front of single spaces between words, and between a word and a comma or full stop,
+    without changing its ids.  Most such pieces have been met before; of the new ones,
+    plain words go straight to the library's model, without its general splitting.  Special
+    strings inside a text are handled as the library does by default; none are added.
     """
 
     def __init__(self, vocabulary_json: bytes):
@@ -82,22 +93,35 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_buffer(vocabulary_json)
         self.known: dict[str, bytes] = {}
+        sample = " Ab" if self.tokenizer.normalizer is None else self.tokenizer.normalizer.normalize_str(" Ab")
+        #: How the library hands " Ab" to its model: with a sign for the space, or bare and in lower case.
+        self.form = [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(sample)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self._stretches(text) for text in texts]
+        split = [self._pieces(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = [s for s in dict.fromkeys(s for stretches in split for s in stretches) if s not in self.known]
-        for stretch, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[stretch] = np.array(encoding.ids, UINT32).tobytes()
-        return [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
+        new = {p for pieces in split for p in pieces if p not in self.known}
+        plain = {p for p in new if PLAIN_WORD.fullmatch(p)} if self.form in (["\u0120Ab"], ["ab"]) else set()
+        model, spaced = self.tokenizer.model, self.form != ["ab"]
+        for piece in plain:
+            word = piece.replace(" ", "\u0120") if spaced else piece.strip().lower()
+            written = word if piece.isascii() else (piece if spaced else word).encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            self.known[piece] = np.array([token.id for token in model.tokenize(written)], UINT32).tobytes()
+        rest = list(new - plain)
+        for piece, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(encoding.ids, UINT32).tobytes()
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     @staticmethod
-    def _stretches(text: str) -> list[str]:
+    def _pieces(text: str) -> list[str]:
         if "\0" in text or WHITE_RUN.search(text):
             return SAFE_CUT.split(text)
-        return text.replace(" ", "\0 ").split("\0")
+        cut = text.replace(" ", "\0 ")
+        if not LOOSE_MARK.search(text):
+            cut = cut.replace(",", "\0,").replace(".", "\0.")
+        return cut.split("\0")
 
 
 @lru_cache(maxsize=2)
