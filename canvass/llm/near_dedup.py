@@ -29,7 +29,7 @@ BAND = 4
 BLOCK = 4096
 
 #: Above this many members, a bucket is divided by a second band.
-CROWDED = 200
+CROWDED = 1000
 
 _HASHES = (np.random.default_rng(11).integers(0, 1 << 32, (2, MINIMA, 1), dtype=np.uint64) | 1).astype(np.uint32)
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -133,20 +133,24 @@ def link_texts(docs: DataFrame, folder: str, width: int = 5, percent: int = 80,
     link with nothing.  Keys are whole numbers, one text each.
 
     Comparing all members of a bucket would take time that grows with its square.  First each
-    text is compared with the first member of its buckets, which joins most of a group;
+    text is compared with two of its buckets' first members, the smallest and the one it meets most
+    often, which joins most of a group;
     then only members of different components are compared.  ``folder`` is new.
     """
     sketches = written(sketch(docs, width, key), f"{folder}/sketches")
     firsts = sketches.filter("same is not null").groupBy("same").agg(F.min("id").alias("first"))
     firsts = written(firsts, f"{folder}/firsts")
     texts = sketches.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    members = texts.select("id", F.explode("bands").alias("band"))
+    members = texts.select("id", F.posexplode("bands").alias("place", "band"))
     heads = members.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = written(members.join(heads, "band"), f"{folder}/shared")
-    facts = written(texts.select("id", "n_shingles", "signature"), f"{folder}/facts")
-    near_head = _likely_pairs(shared.filter("head < id").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), facts, percent / 100)
-    stars = near_head.groupBy("b").agg(F.min("a").alias("first_head"), F.max_by("a", "equal").alias("best_head"))
-    stars = stars.select(F.explode(F.array_distinct(F.array("first_head", "best_head"))).alias("a"), "b")
+    facts = written(texts.select("id", "n_shingles", "signature", F.transform("bands", lambda b: b.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("marks")), f"{folder}/facts")
+    met = shared.filter("head < id").groupBy("id", "head").agg(F.count(F.lit(1)).alias("n"))
+    best = met.groupBy("id").agg(F.min("head").alias("smallest"), F.max_by("head", F.struct("n", "head")).alias("closest"))
+    near = best.select(F.explode(F.array_distinct(F.array("smallest", "closest"))).alias("a"), F.col("id").alias("b"))
+    x = facts.select(F.col("id").alias("a"), F.struct("n_shingles", "signature").alias("x"))
+    y = facts.select(F.col("id").alias("b"), F.struct("n_shingles", "signature").alias("y"))
+    stars = near.join(x, "a").join(y, "b").filter(likely("x", "y", percent / 100)).select("a", "b")
     links = confirm(stars, docs, width, percent, key, f"{folder}/stars")
     parts = written(connected_components(links, f"{folder}/star-components"), f"{folder}/star-parts")
     rest = _across(shared, parts, facts, percent / 100, folder)
@@ -157,34 +161,26 @@ def link_texts(docs: DataFrame, folder: str, width: int = 5, percent: int = 80,
     return sketches.join(answers, "same", "left").select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
-def _likely_pairs(pairs: DataFrame, facts: DataFrame, similarity: float) -> DataFrame:
-    """Add both texts' sketches to pairs (a, b) and keep the likely ones, with ``equal``, the bits that agree."""
-    x = facts.select(F.col("id").alias("a"), F.struct("n_shingles", "signature").alias("x"))
-    y = facts.select(F.col("id").alias("b"), F.struct("n_shingles", "signature").alias("y"))
-    equal = F.lit(0)
-    for i in range(MINIMA // 32):
-        equal = equal - F.bit_count(F.col("x.signature")[i].bitwiseXOR(F.col("y.signature")[i]))
-    return pairs.join(x, "a").join(y, "b").filter(likely("x", "y", similarity)).select("a", "b", equal.alias("equal"))
-
-
 def _across(shared: DataFrame, parts: DataFrame, facts: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Likely pairs that share a bucket but belong to different components so far.
 
     A crowded bucket is divided by every other band of its members: similar texts share several
     bands, so they still meet, while texts that only have one frequent passage in common don't.
     """
-    known = shared.join(parts, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("component"))
+    known = shared.join(parts, "id", "left").select("band", "place", "id", F.coalesce("component_id", "id").alias("component"))
     mixed = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).filter("low < high")
     open_members = written(known.join(mixed.select("band", "n"), "band"), f"{folder}/open")
-    calm = open_members.filter(F.col("n") <= CROWDED).select("band", F.lit(0).cast("bigint").alias("second"), "id", "component")
-    crowded = open_members.filter(F.col("n") > CROWDED)
-    seconds = shared.select(F.col("band").alias("second"), "id")
-    divided = crowded.join(seconds, "id").filter("second != band").select("band", "second", "id", "component")
-    members = calm.unionByName(divided).join(facts, "id")
+    calm = open_members.filter(F.col("n") <= CROWDED).select("band", F.lit(0).cast("bigint").alias("second"), "id", "component", F.col("place").alias("last"), F.lit(1).alias("bands"))
+    seconds = shared.select(F.col("band").alias("second"), "id", F.col("place").alias("last"))
+    divided = open_members.filter(F.col("n") > CROWDED).join(seconds, "id").filter(F.col("last") > F.col("place"))
+    members = calm.unionByName(divided.select("band", "second", "id", "component", "last", F.lit(2).alias("bands"))).join(facts, "id")
     x, y = members.alias("x"), members.alias("y")
     met = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "second")]
     other = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
-    return x.join(y, [*met, other, likely("x", "y", similarity)]).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    # A pair may share many buckets.  It counts in the first one, or the first two of a crowded bucket.
+    common = F.filter(F.slice(F.zip_with("x.marks", "y.marks", lambda a, b: a == b), F.lit(1), F.col("x.last") + 1), lambda c: c)
+    once = F.when(likely("x", "y", similarity), F.size(common) == F.col("x.bands")).otherwise(False)
+    return x.join(y, [*met, other, once]).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def near_duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
