@@ -13,7 +13,7 @@ def _col(c: Column | str) -> Column:
 
 
 # Regular expression equivalent of ``M/d/yyyy H:mm``: 1-2 digit month, day and hour, 4-digit year, 2-digit minutes.
-_SUBMITTED_AT_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+_SUBMITTED_AT_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def try_parse_submitted_at(col: Column | str, fmt: str = SUBMITTED_AT_FORMAT) -> Column:

@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.operators.partitioning import spread_narrow_input
 from canvass.operators.stats import chi_square_from_counts, cramers_v
-from canvass.operators.tables import rank_rows
+from canvass.operators.tables import rank_few
 
 
 def column_pairs(cols: Sequence[str], against: str | None = None) -> list[tuple[str, str]]:
@@ -31,7 +30,6 @@ def pairwise_counts(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     ``stack`` emits one ``(pair, code_a, code_b)`` row per column pair inside the scan's
     generated code, and the partial aggregate folds them before anything is shuffled.
     """
-    df = spread_narrow_input(df.select(*sorted({c for pair in pairs for c in pair})))
     args = []
     for i, (a, b) in enumerate(pairs):
         args += [F.lit(i), F.col(a).cast("int"), F.col(b).cast("int")]
@@ -66,4 +64,4 @@ def association_ranking(df: DataFrame, cols: Sequence[str], target: str) -> Data
         "chi2",
         cramers_v(F.col("chi2"), F.col("n"), F.col("levels_a"), F.col("levels_b")).alias("cramers_v"),
     )
-    return rank_rows(scored, [F.desc_nulls_last("cramers_v"), F.asc("column_name")])
+    return rank_few(scored, [F.desc_nulls_last("cramers_v"), F.asc("column_name")])

@@ -15,7 +15,7 @@ from canvass.functions.labels import conditional_label, interaction_label
 from canvass.functions.numeric import round_half_even, round_half_up, safe_pct
 from canvass.operators.clean import select_columns
 from canvass.operators.stats import chi_square, group_stats
-from canvass.operators.tables import crosstab, order_key, rank_rows, row_percent, row_total
+from canvass.operators.tables import crosstab, order_key, rank_few, row_percent, row_total
 from canvass.schema import SEASONS
 
 OUTCOMES_BY_DAYS_INDOORS = ["growing_stress", "treatment", "mental_health_history", "mood_swings", "coping_struggles"]
@@ -38,7 +38,7 @@ def treatment_by_interest_history(coded: DataFrame) -> DataFrame:
         F.try_divide(F.stddev_samp("treatment"), F.sqrt(F.count("treatment").cast("double"))).alias("sem"),
     )
     out = agg.withColumn("margin", F.lit(1.96) * F.col("sem"))
-    return rank_rows(out, [F.desc_nulls_last("mean"), F.asc("interaction")])
+    return rank_few(out, [F.desc_nulls_last("mean"), F.asc("interaction")])
 
 
 def outcomes_by_family_history(coded: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.numeric import round_half_even, round_half_up, safe_pct
 from canvass.operators.clean import null_key_filter
+from canvass.plans.workspace import written
 
 
 def crosstab(
@@ -106,28 +107,32 @@ def unpivot(df: DataFrame, ids: Sequence[str], values: Sequence[str], var_name:
     return df.unpivot(list(ids), list(values), var_name, value_name)
 
 
-def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+def rank_few(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Add a 1-based position in the order ``order`` to a table whose size the answer scales bound.
+
+    One task sorts all rows; use :func:`rank_rows` for tables that grow with the data.
+    """
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def rank_rows(df: DataFrame, order: Sequence[Column], folder: str, name: str = "rank") -> DataFrame:
     """Add a 1-based position in the total order ``order`` without gathering rows into one task.
 
-    Rows are range-partitioned and sorted on ``order``; each row's position is the number
-    of rows in earlier partitions (a cumulative sum over one row per partition) plus its
-    position inside its own partition.  ``order`` must be a total order for positions to be
-    deterministic.
+    Rows are range-partitioned, sorted and stored in ``folder``, a new one, with the number of
+    their partition and their place in it.  A row's position is the number of rows in earlier partitions
+    (a running sum over one row per partition) plus that place.  ``order`` must be a total order for
+    positions to be deterministic.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
-    per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    offsets = per_part.select(
-        "_pid",
-        "_first",
-        F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    # One row per partition: the offsets table is bounded by the partition count.
-    ranked = tagged.join(F.broadcast(offsets), "_pid")
-    position = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
-    return ranked.select(*[F.col(f"`{c}`") for c in df.columns], position.alias(name))
+    # monotonically_increasing_id holds the partition above bit 33 and the place in it below.
+    stored = written(ordered.withColumn("_id", F.monotonically_increasing_id()), folder)
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition.
+    ranked = stored.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return ranked.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_offset") + place + 1).cast("int").alias(name))
 
 
 def order_key(col: Column | str, levels: Sequence[object]) -> Column:
@@ -143,4 +148,4 @@ def preview(df: DataFrame, order: Sequence[Column], n: int = 5, name: str = "pos
     only those reach the final merge.
     """
     top = df.orderBy(*order).limit(n)
-    return rank_rows(top, order, name).select(name, *[F.col(f"`{c}`") for c in df.columns])
+    return rank_few(top, order, name).select(name, *[F.col(f"`{c}`") for c in df.columns])

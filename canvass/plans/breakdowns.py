@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from canvass.functions.numeric import round_half_even, round_half_up, safe_pct
 from canvass.operators import reports, stats, tables
 from canvass.schema import WEEKDAYS
+from canvass.plans.workspace import new_output_dir
 from canvass.sources.tables import read_codebook, read_coded
 
 
@@ -26,7 +27,7 @@ def complete_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     The codebook scale is small and bounded (one answer scale), so its codes are read once
     and become literal count columns.
     """
-    levels = [r["code"] for r in _days_indoors_levels(read_codebook(spark, base_dir)).select("code").limit(10_000).collect()]
+    levels = [r["code"] for r in _days_indoors_levels(read_codebook(spark, base_dir)).select("code").collect()]
     return tables.complete_levels(read_coded(spark, base_dir), "country", "days_indoors", sorted(levels))
 
 
@@ -69,7 +70,7 @@ def sort_by_metric(spark: SparkSession, base_dir: str) -> DataFrame:
     """Countries ranked by treatment rate, highest first (nulls last, ties by country)."""
     coded = read_coded(spark, base_dir)
     rates = coded.filter(F.col("country").isNotNull()).groupBy("country").agg(F.avg("treatment").alias("treatment_rate"))
-    return tables.rank_rows(rates, [F.desc_nulls_last("treatment_rate"), F.asc("country")])
+    return tables.rank_rows(rates, [F.desc_nulls_last("treatment_rate"), F.asc("country")], new_output_dir(spark, "sort_by_metric"))
 
 
 def order_by_levels(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,38 +2,33 @@
 
 Flow:
 
-1. :func:`start_upload_ingest` - upload lines -> parsed records.  Lines of one upload
-   share ``received_at``; header lines (line 1) are joined to record lines with a
-   stream-stream join on ``(upload_id, received_at)``.  Because the arrival time is part
-   of the join key, the watermark on ``received_at`` lets Spark drop join state once an
-   upload can no longer receive lines, so state stays bounded by the uploads in flight
-   and an upload whose lines span several micro-batches is still parsed whole.  Records
-   go to a Parquet file sink partitioned by ``outcome`` (accepted / rejected): the sink's
-   commit log and the checkpoint make the output exactly-once across stops and restarts.
+1. :func:`start_upload_ingest` - upload lines -> parsed records.  Each micro-batch stores its
+   header lines, parses all record lines whose header is known with the same parser as the
+   batch jobs, and parks the others until their header comes, however late that is.  A batch
+   writes to folders named by its number, so a batch that runs again after a stop adds nothing twice.
 2. :func:`start_treatment_counts` and :func:`start_daily_counts` read the ingested table
-   as a stream (through the sink's commit log, so only committed files are seen) and keep
-   running counts in checkpointed state, writing a full snapshot per micro-batch.
+   as a stream and keep running counts in checkpointed state, writing a full snapshot per micro-batch.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from canvass.functions.calendar import try_parse_submitted_at
-from canvass.functions.missing import null_if_missing
 from canvass.schema import RAW_COLUMNS, UPLOAD_SCHEMA
-from canvass.sources.uploads import BAD_TIMESTAMP, FIELD_COUNT, split_fields, strip_carriage_return
+from canvass.sources.uploads import parse_uploads
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 
-# How long after an upload's arrival time its lines may still arrive.
-DEFAULT_ARRIVAL_DELAY = "1 hour"
+#: Files that one micro-batch takes at most, so that a first run over a large backlog is many batches.
+FILES_PER_TRIGGER = 200
 
 INGESTED_SCHEMA = T.StructType(
     [
@@ -45,72 +40,52 @@ INGESTED_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType(), True),
     ]
     + [T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS]
-    + [T.StructField("outcome", T.StringType(), True)]
+    + [T.StructField("batch", T.LongType(), True), T.StructField("outcome", T.StringType(), True)]
 )
 
 
-def read_upload_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_upload_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Upload lines arriving as Parquet files in ``folder`` (optionally only files matching ``file_glob``)."""
-    reader = spark.readStream.schema(UPLOAD_SCHEMA)
+    reader = spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def parse_upload_stream(lines: DataFrame, arrival_delay: str = DEFAULT_ARRIVAL_DELAY) -> DataFrame:
-    """Streaming counterpart of the batch upload parser: one judged row per non-empty record line."""
-    # Watermarks need a time-zone-aware timestamp; the arrival column is the same instant as received_at.
-    timed = lines.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", arrival_delay)
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _ingest_writer(table_path: str):
+    """Parses one micro-batch; headers and parked lines lie beside the table."""
+    headers_path, parked_path = f"{table_path}_headers", f"{table_path}_parked"
+
+    def write(batch: DataFrame, number: int) -> None:
+        spark, batch = batch.sparkSession, batch.select(UPLOAD_SCHEMA.names)
+        batch.filter("line_no = 1").write.mode("overwrite").parquet(f"{headers_path}/batch={number}")
+        headers = spark.read.schema(UPLOAD_SCHEMA).parquet(headers_path).select(UPLOAD_SCHEMA.names)
+        lines = batch.filter("line_no > 1")
+        parked = _stored(spark, f"{parked_path}/batch={number - 1}")
+        if parked is not None:
+            lines = lines.unionByName(parked)
+        known = headers.select("upload_id").distinct()
+        lines.join(known, "upload_id", "left_anti").write.mode("overwrite").parquet(f"{parked_path}/batch={number}")
+        if _stored(spark, f"{table_path}/batch={number}") is not None:
+            return  # written before a stop; jobs reading the table may have seen it
+        ready = lines.join(known, "upload_id", "left_semi").select(UPLOAD_SCHEMA.names)
+        accepted = F.col("reason").isNull()
+        parsed = parse_uploads(ready.unionByName(headers))
+        parsed.withColumns({"line": F.when(~accepted, F.col("line")), "outcome": F.when(accepted, ACCEPTED).otherwise(REJECTED)}).write.partitionBy(
+            "outcome"
+        ).parquet(f"{table_path}/batch={number}")
 
-    def bound_names(names: Column) -> Column:
-        return F.transform(names, lambda n: F.when(n == "Timestamp", F.lit("submitted_at")).otherwise(F.lower(n)))
-
-    headers = timed.filter(F.col("line_no") == 1).select(
-        F.col("upload_id").alias("h_upload_id"),
-        F.col("_arrival").alias("h_arrival"),
-        split_fields(strip_carriage_return(F.col("line"))).alias("header_names"),
-    )
-    headers = headers.select(
-        "h_upload_id",
-        "h_arrival",
-        F.size("header_names").alias("header_size"),
-        *[F.array_position(bound_names(F.col("header_names")), F.lit(c)).cast("int").alias(f"pos_{c}") for c in RAW_COLUMNS],
-    )
-    records = (
-        timed.filter(F.col("line_no") > 1)
-        .withColumn("_text", strip_carriage_return(F.col("line")))
-        .filter(F.col("_text") != "")
-        .withColumn("_fields", split_fields(F.col("_text")))
-    )
-    joined = records.join(
-        headers,
-        (records["upload_id"] == headers["h_upload_id"]) & (records["_arrival"] == headers["h_arrival"]),
-        "inner",
-    )
-    fields = F.col("_fields")
-
-    def bound(c: str) -> Column:
-        pos = F.col(f"pos_{c}")
-        return F.when(pos > 0, null_if_missing(F.try_element_at(fields, pos)))
-
-    size_ok = F.coalesce(F.size(fields) == F.col("header_size"), F.lit(False))
-    ts_text = bound("submitted_at")
-    ts_bad = ts_text.isNotNull() & try_parse_submitted_at(ts_text).isNull()
-    reason = F.when(~size_ok, F.lit(FIELD_COUNT)).when(ts_bad, F.lit(BAD_TIMESTAMP))
-    judged = joined.withColumn("reason", reason)
-    accepted = F.col("reason").isNull()
-    return judged.select(
-        "upload_id",
-        "line_no",
-        "file_name",
-        "received_at",
-        F.when(~accepted, F.col("line")).alias("line"),
-        "reason",
-        *[F.when(accepted, bound(c)).alias(c) for c in RAW_COLUMNS],
-        F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
-    )
+    return write
 
 
 def start_upload_ingest(
@@ -120,15 +95,8 @@ def start_upload_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream writing parsed records to ``table_path`` (partitioned by outcome)."""
-    writer = (
-        parse_upload_stream(lines)
-        .writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint_path)
-        .partitionBy("outcome")
-        .outputMode("append")
-    )
+    """Start the ingest stream writing parsed records to ``table_path`` (partitioned by batch and outcome)."""
+    writer = lines.writeStream.foreachBatch(_ingest_writer(table_path)).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 

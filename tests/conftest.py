@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -19,7 +18,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint = tempfile.mkdtemp(prefix="canvass-test-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("canvass-tests")
@@ -29,8 +27,6 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", checkpoint)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

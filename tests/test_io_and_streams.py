@@ -127,13 +127,23 @@ def test_idempotent_load_survives_a_stop_between_writes(spark, small_dir):
     assert files == chosen
 
 
-def test_stream_restart_matches_batch(spark, small_dir):
+WAVES = {
+    "in order of arrival": "received_at <= timestamp_ntz '{middle}'",
+    "late uploads last": "received_at > timestamp_ntz '{middle}'",
+    "headers after half of the lines": "line_no > 1 and line_no % 2 = 0",
+}
+
+
+@pytest.mark.parametrize("first", WAVES.values(), ids=WAVES.keys())
+def test_stream_restart_matches_batch(spark, small_dir, first):
     lines = spark.read.parquet(os.path.join(small_dir, "csv_lines.parquet"))
     root = tempfile.mkdtemp(prefix="canvass-stream-")
     landing = os.path.join(root, "landing")
     paths = streams.stream_paths(os.path.join(root, "out"))
-    cut = lines.agg(F.percentile_approx("received_at", 0.5)).collect()[0][0]
-    waves = [lines.filter(F.col("received_at") <= cut), lines.filter(F.col("received_at") > cut)]
+    middle = lines.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    first = first.format(middle=middle)
+    waves = [lines.filter(first), lines.filter(~F.expr(first))]
+    assert all(wave.count() for wave in waves)
     for i, wave in enumerate(waves):
         wave.write.mode("overwrite").parquet(os.path.join(landing, f"wave={i}"))
         source = streams.read_upload_stream(spark, landing)

@@ -14,6 +14,7 @@ from canvass.functions.calendar import day_name_of, parse_submitted_at, season_o
 from canvass.functions.labels import interaction_label
 from canvass.functions.numeric import round_half_even, round_half_up
 from canvass.operators import clean, reports, stats, tables
+from canvass.plans.workspace import new_output_dir
 from canvass.schema import CODEBOOK_SCHEMA, ENCODED_SCHEMA, RAW_SCHEMA, default_codebook_rows
 
 
@@ -207,13 +208,22 @@ def test_dedup_is_idempotent_and_partition_independent(spark):
     assert bag(once) == Counter(set(rows))
 
 
-def test_rank_rows_matches_sorting(spark):
-    rnd = random.Random(3)
-    rows = [(f"k{i:04d}", rnd.choice([None, 0.1, 0.5, 0.9, rnd.random()])) for i in range(500)]
-    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
-    got = {r["k"]: r["rank"] for r in tables.rank_rows(df, [F.desc_nulls_last("v"), F.asc("k")]).collect()}
-    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
-    assert [got[k] for k, _ in want] == list(range(1, len(rows) + 1))
+def test_ranks_match_sorting(spark):
+    values = spark.range(400_000).select(F.concat(F.lit("k"), "id").alias("k"), F.when(F.col("id") % 7 > 0, F.col("id") % 1000).alias("v"), (-F.col("id")).alias("further"))
+    order = [F.desc_nulls_last("v"), F.asc("k")]
+    got = tables.rank_rows(values.repartition(7), order, new_output_dir(spark, "test_ranks")).toPandas()
+    want = values.toPandas().sort_values(["v", "k"], ascending=[False, True], na_position="last")
+    got = got.sort_values("rank")
+    assert got["rank"].tolist() == list(range(1, 400_001))
+    assert got["k"].tolist() == want["k"].tolist() and got["further"].tolist() == want["further"].tolist()
+    few = tables.rank_few(values.limit(50), order).toPandas().sort_values("rank")
+    assert few["k"].tolist() == few.sort_values(["v", "k"], ascending=[False, True], na_position="last")["k"].tolist()
+
+
+def test_a_line_break_after_a_time_is_not_part_of_it(spark):
+    # A made-up time with a stray carriage return, as damaged exports have.
+    rows = spark.createDataFrame([("8/5/2022 9:05",), ("8/5/2022 9:05\r",), ("8/5/2022 9:05\n",)], "t string")
+    assert [r[0] is None for r in rows.select(try_parse_submitted_at("t")).collect()] == [False, True, True]
 
 
 def test_shares_sum_to_one_hundred(spark):
