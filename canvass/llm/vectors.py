@@ -40,8 +40,8 @@ def fit_rotation(sample: np.ndarray, bits: int, rounds: int = 30, seed: int = 7)
     """
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     mean = unit.mean(axis=0)
-    _, _, axes = np.linalg.svd(unit - mean, full_matrices=True)
-    axes = axes[:bits].T
+    _, axes = np.linalg.eigh((unit - mean).T @ (unit - mean))
+    axes = axes[:, ::-1][:, :bits]
     projected = (unit - mean) @ axes
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((axes.shape[1],) * 2))
     for _ in range(rounds):
