@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.operators.stats import chi_square_from_counts, cramers_v
+from canvass.operators.stats import chi_square_from_counts, cramers_v, or_untested
 from canvass.operators.tables import rank_few
 
 
@@ -47,9 +47,13 @@ def pairwise_counts(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
 
 
 def pairwise_chi_square(df: DataFrame, pairs: Sequence[tuple[str, str]], correction: bool = True) -> DataFrame:
-    """Chi-square test of independence for every pair: column_a, column_b, n, chi2, dof, levels, p_value."""
-    counts = pairwise_counts(df, pairs)
-    return chi_square_from_counts(counts, ["column_a", "column_b"], "code_a", "code_b", correction=correction)
+    """Chi-square test of independence for every pair: column_a, column_b, n, chi2, dof, levels, p_value.
+
+    A pair without a row where both are known has n 0, chi2 0, dof 0 and p_value 1.
+    """
+    tests = chi_square_from_counts(pairwise_counts(df, pairs), ["column_a", "column_b"], "code_a", "code_b", correction=correction)
+    names = df.sparkSession.createDataFrame(list(pairs), "column_a string, column_b string")
+    return names.join(tests, ["column_a", "column_b"], "left").select(*or_untested(tests.columns))
 
 
 def association_ranking(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:

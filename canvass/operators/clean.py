@@ -14,11 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.calendar import day_name_of, parse_submitted_at, season_of
-from canvass.functions.codes import decode_column, encode_column, recode_column
-from canvass.schema import BINARY_CODEBOOK, ENCODED_COLUMNS, ORDINAL_COLUMNS, SUBMITTED_AT_FORMAT
-
-# Largest codebook turned into literal lookup expressions; a bigger one is joined instead.
-MAX_LITERAL_CODEBOOK_ROWS = 10_000
+from canvass.functions.codes import encode_column, recode_column
+from canvass.schema import BINARY_CODEBOOK, CODED_COLUMNS, ENCODED_COLUMNS, ORDINAL_COLUMNS, SUBMITTED_AT_FORMAT
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -76,54 +73,26 @@ def encode_binary(df: DataFrame, codebook: Mapping[str, Mapping[str, int]] = BIN
     return df.withColumns({c: encode_column(c, m) for c, m in codebook.items() if c in df.columns})
 
 
-def codebook_mappings(codebook: DataFrame, columns: Sequence[str] | None = None) -> dict[str, dict[str, int]] | None:
-    """Label -> code maps per column from a codebook table, or None when it is too large to inline.
+def look_up(df: DataFrame, codebook: DataFrame, columns: Sequence[str], key: str, value: str) -> DataFrame:
+    """Replace each of ``columns`` by the codebook's ``value`` for its ``key``; what the codebook lacks becomes null.
 
-    Reads at most ``MAX_LITERAL_CODEBOOK_ROWS + 1`` rows, so the size check itself is bounded.
+    One left join per column, on distinct keys: Spark broadcasts a codebook of ordinary size and
+    shuffles a very large one.  A key listed twice for a column takes the smallest value.
     """
-    rows = codebook.select("column_name", "label", "code").limit(MAX_LITERAL_CODEBOOK_ROWS + 1).collect()
-    if len(rows) > MAX_LITERAL_CODEBOOK_ROWS:
-        return None
-    maps: dict[str, dict[str, int]] = {}
-    for r in rows:
-        if columns is None or r["column_name"] in columns:
-            maps.setdefault(r["column_name"], {})[r["label"]] = r["code"]
-    return maps
-
-
-def _lookup_join(df: DataFrame, codebook: DataFrame, col: str, key: str, value: str, out_type: str) -> DataFrame:
-    # Fallback for codebooks too large to inline: an equi-join per column on distinct keys.
-    side = (
-        codebook.filter(F.col("column_name") == col)
-        .select(F.col(key).alias("_k"), F.col(value).cast(out_type).alias("_v"))
-        .dropDuplicates(["_k"])
-    )
-    order = df.columns
-    joined = df.join(side, F.col(col).cast("string") == F.col("_k").cast("string"), "left")
-    return joined.select(*[F.col("_v").alias(c) if c == col else F.col(c) for c in order])
+    for c in columns:
+        entries = codebook.filter(F.col("column_name") == c).groupBy(F.col(key).alias("_key")).agg(F.min(value).alias("_value"))
+        df = df.join(entries, F.col(f"`{c}`") == F.col("_key"), "left").withColumn(c, F.col("_value")).drop("_key", "_value")
+    return df
 
 
 def encode_ordinal(df: DataFrame, codebook: DataFrame, columns: Sequence[str] = ORDINAL_COLUMNS) -> DataFrame:
     """Encode ordered-answer columns by the codebook's label -> code; unknown labels become null."""
-    cols = [c for c in columns if c in df.columns]
-    maps = codebook_mappings(codebook, cols)
-    if maps is None:
-        for c in cols:
-            df = _lookup_join(df, codebook, c, "label", "code", "int")
-        return df
-    return df.withColumns({c: encode_column(c, maps.get(c, {})) for c in cols})
+    return look_up(df, codebook, [c for c in columns if c in df.columns], "label", "code")
 
 
-def decode_labels(df: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Replace every codebook column of ``df`` by the label of its code; unknown codes become null."""
-    maps = codebook_mappings(codebook)
-    if maps is None:
-        names = [r["column_name"] for r in codebook.select("column_name").distinct().collect()]
-        for c in [c for c in df.columns if c in names]:
-            df = _lookup_join(df, codebook, c, "code", "label", "string")
-        return df
-    inverse = {c: {code: label for label, code in m.items()} for c, m in maps.items()}
-    return df.withColumns({c: decode_column(c, inverse[c]) for c in df.columns if c in inverse})
+def decode_labels(df: DataFrame, codebook: DataFrame, columns: Sequence[str] = CODED_COLUMNS) -> DataFrame:
+    """Replace the codes of ``columns`` by their labels in the codebook; unknown codes become null."""
+    return look_up(df, codebook, [c for c in columns if c in df.columns], "code", "label")
 
 
 def recode_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:

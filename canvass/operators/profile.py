@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.calendar import try_parse_submitted_at
-from canvass.operators.clean import column_mode
 
 
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
@@ -112,15 +111,26 @@ def cleaning_audit(raw: DataFrame, impute_col: str = "self_employed", ts_col: st
     deduplicated rows.  Deduplication runs once and all figures come from its groups.
     """
     groups = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    mode = column_mode(groups, impute_col).scalar()
     ts = try_parse_submitted_at(F.col(ts_col))
-    return groups.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("clean_rows"),
-        F.count_if(F.col(impute_col).isNull()).cast("bigint").alias(f"{impute_col}_nulls"),
-        F.first(mode).alias(f"{impute_col}_mode"),
-        F.count_if(F.coalesce(F.col(impute_col), mode).isNull()).cast("bigint").alias("nulls_after_impute"),
-        F.min(ts).alias("first_submitted_at"),
-        F.max(ts).alias("last_submitted_at"),
+    answers = groups.groupBy(F.col(impute_col).alias("_answer")).agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_clean"), F.min(ts).alias("_first"), F.max(ts).alias("_last")
+    )
+    unknown = F.col("_answer").isNull()
+    totals = answers.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.sum("_clean"), F.lit(0)).alias("clean_rows"),
+        F.coalesce(F.sum(F.when(unknown, F.col("_clean"))), F.lit(0)).alias("_nulls"),
+        F.min(F.when(~unknown, F.struct(-F.col("_clean"), "_answer")))["_answer"].alias("_mode"),
+        F.min("_first").alias("first_submitted_at"),
+        F.max("_last").alias("last_submitted_at"),
+    )
+    return totals.select(
+        "raw_rows",
+        (F.col("raw_rows") - F.col("clean_rows")).alias("duplicate_rows"),
+        "clean_rows",
+        F.col("_nulls").alias(f"{impute_col}_nulls"),
+        F.col("_mode").alias(f"{impute_col}_mode"),
+        F.when(F.col("_mode").isNull(), F.col("_nulls")).otherwise(F.lit(0).cast("bigint")).alias("nulls_after_impute"),
+        "first_submitted_at",
+        "last_submitted_at",
     )

@@ -140,10 +140,20 @@ def chi_square(df: DataFrame, a: str, b: str, group_keys: Sequence[str] = (), co
     """Chi-square test of ``a`` against ``b`` (per group when ``group_keys`` is given).
 
     Rows with a null in ``a``, ``b`` or a group key are left out.  Columns: group keys,
-    ``n``, ``chi2``, ``dof``, ``p_value``.
+    ``n``, ``chi2``, ``dof``, ``p_value``.  Without group keys there is always one row; if no
+    row could be used, it has n 0, chi2 0, dof 0 and p_value 1.
     """
     counts = group_count(df, [*group_keys, a, b])
-    return chi_square_from_counts(counts, group_keys, a, b, correction=correction)
+    tests = chi_square_from_counts(counts, group_keys, a, b, correction=correction)
+    if group_keys:
+        return tests
+    return tests.agg(*[F.first(c).alias(c) for c in tests.columns]).select(*or_untested(tests.columns))
+
+
+def or_untested(columns: Sequence[str]) -> list[Column]:
+    """Columns of a test, with the values of a test without any rows in place of nulls."""
+    empty = {"n": F.lit(0).cast("bigint"), "chi2": F.lit(0.0), "dof": F.lit(0), "levels_a": F.lit(0), "levels_b": F.lit(0), "p_value": F.lit(1.0)}
+    return [F.coalesce(F.col(c), empty[c]).alias(c) if c in empty else F.col(c) for c in columns]
 
 
 def cramers_v(chi2: Column, n: Column, levels_a: Column, levels_b: Column) -> Column:

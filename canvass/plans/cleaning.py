@@ -91,7 +91,7 @@ def select_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_encoded_csv(spark: SparkSession, encoded: DataFrame, path: str) -> DataFrame:
     """Write an encoded table as CSV (header, overwrite) and return it read back by header name."""
     write_csv(encoded, path)
-    return read_csv_by_name(spark, path, ENCODED_SCHEMA, na_values=[], null_value=ROUND_TRIP_NULL)
+    return read_csv_by_name(spark, path, ENCODED_SCHEMA, na_values=[], null_value=ROUND_TRIP_NULL, multi_line=True, header=encoded.columns)
 
 
 def preprocess_survey(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,4 +115,4 @@ def reread_encoded_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the encoded table as CSV, re-read it with inferred types and list the inferred column types."""
     path = os.path.join(new_output_dir(spark, "reread_encoded_csv"), "encoded_csv")
     write_csv(read_coded(spark, base_dir), path)
-    return inferred_schema_profile(spark, read_csv_inferred(spark, path))
+    return inferred_schema_profile(spark, read_csv_inferred(spark, path, multi_line=True))

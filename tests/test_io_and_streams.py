@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import glob
 import os
 import re
 import tempfile
@@ -12,8 +13,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from canvass.plans import cleaning
 from canvass.plans import uploads as upload_jobs
-from canvass.schema import EXPORT_NAMES, MISSING_TOKENS, RAW_COLUMNS, UPLOAD_SCHEMA
+from canvass.schema import ENCODED_SCHEMA, EXPORT_NAMES, MISSING_TOKENS, RAW_COLUMNS, UPLOAD_SCHEMA
 from canvass.sources.csv import read_csv_by_name, write_csv
 from canvass.sources.uploads import parse_uploads
 from canvass.streaming import uploads as streams
@@ -106,8 +108,27 @@ def test_csv_round_trip_keeps_text(spark):
     df = spark.createDataFrame(values, "t string, n int")
     path = os.path.join(tempfile.mkdtemp(prefix="canvass-csv-"), "out")
     write_csv(df, path)
-    back = read_csv_by_name(spark, path, df.schema, na_values=[], null_value="\u0000")
+    back = read_csv_by_name(spark, path, df.schema, na_values=[], null_value="\u0000", multi_line=True)
     assert Counter(tuple(r) for r in back.collect()) == Counter(values)
+    text = "".join(open(part, newline="").read() for part in sorted(glob.glob(f"{path}/part-*")))
+    assert '" padded ",1\n' in text and '"quote ""q"", comma",3\n' in text and '"",5\n' in text and "\n,6\n" in text
+
+
+def test_csv_files_with_different_header_orders(spark):
+    folder = tempfile.mkdtemp(prefix="canvass csv ")
+    for name, content in {"one.csv": "gender,country\nMale,Chile\n", "two.csv": "country,gender\nPeru,Female\n", "three.csv": "country\nCuba\n", "none.csv": ""}.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(content)
+    rows = read_csv_by_name(spark, folder, spark.createDataFrame([], "gender string, country string").schema).collect()
+    assert {tuple(r) for r in rows} == {("Male", "Chile"), ("Female", "Peru"), (None, "Cuba")}
+
+
+def test_inferred_types_of_an_export(spark, small_dir):
+    rows = cleaning.reread_encoded_csv(spark, small_dir).collect()
+    kinds = {r["column_name"]: r["data_type"] for r in rows}
+    assert [r["position"] for r in rows] == list(range(1, 20)) and list(kinds) == ENCODED_SCHEMA.fieldNames()
+    assert {c for c, kind in kinds.items() if kind == "string"} == {"country", "occupation", "day_name", "season"}
+    assert kinds["submitted_at"] == "timestamp" and kinds["gender"] == "int"
 
 
 def test_idempotent_load_survives_a_stop_between_writes(spark, small_dir):

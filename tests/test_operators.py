@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from canvass.functions.calendar import day_name_of, parse_submitted_at, season_of, try_parse_submitted_at
 from canvass.functions.labels import interaction_label
 from canvass.functions.numeric import round_half_even, round_half_up
-from canvass.operators import clean, reports, stats, tables
+from canvass.operators import association, clean, reports, stats, tables
 from canvass.plans.workspace import new_output_dir
-from canvass.schema import CODEBOOK_SCHEMA, ENCODED_SCHEMA, RAW_SCHEMA, default_codebook_rows
+from canvass.schema import CODEBOOK_SCHEMA, CODED_COLUMNS, ENCODED_SCHEMA, RAW_SCHEMA, default_codebook_rows
 
 
 def raw_rows(spark, rows):
@@ -195,6 +195,25 @@ def test_decode_inverts_encode(spark, codebook):
     assert dec[1]["days_indoors"] is None
 
 
+def test_a_large_codebook_works_like_a_small_one(spark, codebook):
+    made_up = spark.range(20_000).select(F.lit("mood_swings").alias("column_name"), F.concat(F.lit("mood "), "id").alias("label"), (F.col("id") + 10).cast("int").alias("code"))
+    large = codebook.unionByName(made_up, allowMissingColumns=True)
+    raw = raw_rows(spark, [dict(mood_swings="mood 19999", care_options="Yes"), dict(mood_swings="Low"), dict(mood_swings="low")])
+    encoded = clean.encode_ordinal(raw, large)
+    assert Counter((r["mood_swings"], r["care_options"]) for r in encoded.collect()) == Counter([(20_009, 3), (1, None), (None, None)])
+    assert {r["mood_swings"] for r in clean.decode_labels(clean.encode_binary(encoded), large).collect()} == {"mood 19999", "Low", None}
+
+
+def test_every_pair_has_a_test_even_without_answers(spark):
+    coded = coded_rows(spark, [dict(gender=i % 2, treatment=i % 3 % 2, mood_swings=1 + i % 3) for i in range(30)])
+    tests = association.pairwise_chi_square(coded, association.column_pairs(CODED_COLUMNS)).collect()
+    assert len(tests) == 91
+    assert {(r["n"], r["chi2"], r["dof"], r["p_value"]) for r in tests if "days_indoors" in (r["column_a"], r["column_b"])} == {(0, 0.0, 0, 1.0)}
+    assert len(association.association_ranking(coded, CODED_COLUMNS, "treatment").collect()) == 13
+    none = stats.chi_square(coded, "gender", "days_indoors").collect()
+    assert [(r["n"], r["chi2"], r["dof"], r["p_value"]) for r in none] == [(0, 0.0, 0, 1.0)]
+
+
 def test_dedup_is_idempotent_and_partition_independent(spark):
     rows = [(i % 5, None if i % 7 == 0 else f"v{i % 3}") for i in range(300)]
     df = spark.createDataFrame(rows, "a int, b string")
