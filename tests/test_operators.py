@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from canvass.functions.calendar import day_name_of, parse_submitted_at, season_of, try_parse_submitted_at
 from canvass.functions.labels import interaction_label
 from canvass.functions.numeric import round_half_even, round_half_up
-from canvass.operators import association, clean, reports, stats, tables
+from canvass.operators import association, clean, predict, reports, stats, tables
 from canvass.plans.workspace import new_output_dir
 from canvass.schema import CODEBOOK_SCHEMA, CODED_COLUMNS, ENCODED_SCHEMA, RAW_SCHEMA, default_codebook_rows
 
@@ -214,6 +214,25 @@ def test_every_pair_has_a_test_even_without_answers(spark):
     assert [(r["n"], r["chi2"], r["dof"], r["p_value"]) for r in none] == [(0, 0.0, 0, 1.0)]
 
 
+def test_predicted_treatment_beats_the_majority_on_held_out_rows(spark):
+    rnd = random.Random(3)
+    rows = []
+    for _ in range(3000):
+        history, mood = rnd.choice([0, 1, None]), rnd.choice([1, 2, 3])
+        likely = 0.85 if history == 1 else 0.15 if history == 0 else 0.5
+        rows.append(dict(country=f"c{rnd.random()}", family_history=history, mood_swings=mood, treatment=int(rnd.random() < likely)))
+    rows += [dict(country="unknown", family_history=1), dict()]
+    others = [c for c in CODED_COLUMNS if c != "treatment"]
+    scored = predict.score_answer(coded_rows(spark, rows), "treatment", others).collect()
+    assert len(scored) == len(rows) and all(0 <= r["probability"] <= 1 for r in scored)
+    held = [r for r in scored if r["held_out"] and r["treatment"] is not None]
+    right = sum((r["probability"] >= 0.5) == (r["treatment"] == 1) for r in held) / len(held)
+    share = sum(r["treatment"] for r in held) / len(held)
+    assert 450 < len(held) < 750 and right > max(share, 1 - share) + 0.1
+    one_sided = predict.score_answer(coded_rows(spark, [dict(treatment=1), dict(gender=1)]), "treatment", others).collect()
+    assert [r["probability"] for r in one_sided] == [None, None]
+
+
 def test_dedup_is_idempotent_and_partition_independent(spark):
     rows = [(i % 5, None if i % 7 == 0 else f"v{i % 3}") for i in range(300)]
     df = spark.createDataFrame(rows, "a int, b string")
