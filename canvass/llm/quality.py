@@ -2,7 +2,7 @@
 
 Two classifiers look at a page from different sides: one at its words, one at its metadata and
 layout (source, language, length, share of capitals, of signs and of repeated words).  They
-start from the labelled pages.  In every round each labels the unlabelled pages that it is sure
+start from the labelled pages.  In every round each labels all the other pages that it is sure
 of, and the other learns from those too.  How sure is sure enough is measured on held-out
 labelled pages.  At last the two scores are calibrated together on the held-out pages, and score
 every document.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +23,19 @@ from canvass.llm.corpus import read_documents, text_or_empty
 from canvass.plans.workspace import new_output_dir, written
 from canvass.sources.tables import read_table
 
-#: Labelled and unlabelled documents that the classifiers learn from at most.
+#: Labels that the classifiers learn from at most.  The number of other documents has no bound.
 LABELLED = 12_000
-UNLABELLED = 4_000
 
 ROUNDS = 2
 
 #: Share of right answers, on held-out pages, from which on an answer may teach the other view.
 SURE = 0.99
 
-TERMS = 1 << 15
+#: Places that words are hashed to, so every word counts, however rare.
+TERMS = 1 << 17
+
+#: Documents that one task learns from.  Each task returns a weight for every place in every step.
+TASK_ROWS = 64_000
 
 META = ("m_source", "m_lang", "m_length", "m_word_length", "m_capitals", "m_signs", "m_repeats", "m_lines")
 
@@ -78,8 +81,11 @@ class QualityModel:
     def score(self, docs: DataFrame, name: str = "bad") -> DataFrame:
         """Add ``name``, the probability from 0 to 1, to every document; nothing is shuffled."""
         pages = docs.select(F.struct("*").alias("_row"), "text", "lang", "source")
-        seen = _with_scores(self.features.transform(views(pages)), self.words, self.meta)
-        return self.both.transform(seen).select("_row.*", vector_to_array("probability")[1].alias(name))
+        return self.judge(self.features.transform(views(pages)), name).select("_row.*", name)
+
+    def judge(self, seen: DataFrame, name: str = "bad") -> DataFrame:
+        """The same for rows that have their features already."""
+        return self.both.transform(_with_scores(seen, self.words, self.meta)).withColumn(name, vector_to_array("probability")[1])
 
 
 def _with_scores(seen: DataFrame, *models: Transformer) -> DataFrame:
@@ -109,37 +115,40 @@ def _sure(scored: DataFrame, score: str, precision: float) -> Column:
     return answer
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, folder: str, labelled: int = LABELLED, unlabelled: int = UNLABELLED, rounds: int = ROUNDS, key: str = "doc_id") -> QualityModel | None:
+def fit_quality(docs: DataFrame, labels: DataFrame, folder: str, labelled: int = LABELLED, rounds: int = ROUNDS, key: str = "doc_id") -> QualityModel | None:
     """Learn to tell bad documents (low quality or toxic) from good ones.
 
     ``labels`` has key, quality and toxic, 0 or 1; a null counts as quality 1 and toxic 0.  At
-    most ``labelled`` and ``unlabelled`` documents are learned from, chosen by hash; a fifth of
-    the labelled ones is held out for thresholds and calibration.  None if there are no
-    examples of both sorts.  ``folder`` is new and takes the sample.
+    most about ``labelled`` labels are used, chosen by hash; a fifth of them is held out for
+    thresholds and calibration.  All other documents are scored in every round, and all sure
+    answers are learned from.  None if there are no examples of both sorts.  ``folder`` is new
+    and takes the features, in ``features``.
     """
     bad = ((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("double")
     known = labels.select(F.col(key).alias("_key"), bad.alias("label")).dropDuplicates(["_key"])
-    total, all_labels = docs.count(), known.count()
-    pick = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    likely = docs.filter(pick < min(1.0, max(labelled / max(all_labels, 1), unlabelled / max(total - all_labels, 1))))
-    joined = likely.join(known, F.col(key) == F.col("_key"), "left").withColumn("_pick", pick)
-    wanted = F.when(F.col("label").isNotNull(), labelled / max(all_labels, 1)).otherwise(unlabelled / max(total - all_labels, 1))
-    sample = written(joined.filter(F.col("_pick") < wanted).select(key, "text", "lang", "source", "label", F.pmod(F.xxhash64(key, F.lit("held")), F.lit(5)).alias("fold")), f"{folder}/sample")
-    if sample.filter("label is not null").groupBy("label").agg(F.countDistinct(F.col("fold") == 0).alias("n")).filter("n = 2").count() < 2:
+    pick = F.pmod(F.xxhash64("_key", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
+    fold = F.pmod(F.xxhash64("_key", F.lit("held")), F.lit(5)).alias("fold")
+    chosen = written(known.filter(pick < labelled / max(known.count(), 1)).select("_key", "label", fold), f"{folder}/labels")
+    features = PipelineModel([HashingTF(inputCol="terms", outputCol="words_seen", numFeatures=TERMS, binary=True), VectorAssembler(inputCols=list(META), outputCol="meta_seen")])
+    seen = features.transform(views(docs.select(key, "text", "lang", "source"))).join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left")
+    seen = written(seen.select(key, "label", "fold", "words_seen", "meta_seen"), f"{folder}/features")
+    examples = written(seen.filter("label is not null").coalesce(4), f"{folder}/examples")
+    if examples.groupBy("label").agg(F.countDistinct(F.col("fold") == 0).alias("n")).filter("n = 2").count() < 2:
         return None
-    seen = written(views(sample).drop("text"), f"{folder}/views")
-    counts = CountVectorizer(inputCol="terms", outputCol="words_seen", vocabSize=TERMS, minDF=5.0, binary=True).fit(seen)
-    features = PipelineModel([counts, VectorAssembler(inputCols=list(META), outputCol="meta_seen")])
-    seen = written(features.transform(seen).select(key, "label", "fold", "words_seen", "meta_seen"), f"{folder}/features")
-    learn, held, open_pages = seen.filter("label is not null and fold > 0"), seen.filter("label is not null and fold = 0"), seen.filter("label is null")
-    by_words = LogisticRegression(featuresCol="words_seen", labelCol="label", regParam=0.02, maxIter=30)
+    learn, held, open_pages = examples.filter("fold > 0"), examples.filter("fold = 0"), seen.filter("label is null")
+    tasks = max(4, open_pages.count() // TASK_ROWS)
+    # Not standardised: scaling would give a word more weight the rarer it is, and the rarest only name single pages.
+    by_words = LogisticRegression(featuresCol="words_seen", labelCol="label", regParam=0.001, standardization=False, maxIter=30)
     by_meta = RandomForestClassifier(featuresCol="meta_seen", labelCol="label", numTrees=30, maxDepth=7, seed=7)
     words, meta = by_words.fit(learn), by_meta.fit(learn)
-    for _ in range(rounds):
-        answers = _with_scores(held, words, meta)
+    for number in range(rounds):
+        answers = written(_with_scores(held, words, meta).select("label", "by_words", "by_meta"), f"{folder}/answers-{number}")
+        sure = {name: _sure(answers, name, SURE) for name in ("by_words", "by_meta")}
         guesses = _with_scores(open_pages, words, meta)
-        taught = [guesses.withColumn("label", _sure(answers, score, SURE)).filter("label is not null").select(learn.columns) for score in ("by_meta", "by_words")]
-        words, meta = by_words.fit(learn.unionByName(taught[0])), by_meta.fit(learn.unionByName(taught[1]))
+        for_words = guesses.withColumn("label", sure["by_meta"]).filter("label is not null").select("label", "words_seen")
+        for_meta = written(guesses.withColumn("label", sure["by_words"]).filter("label is not null").select("label", "meta_seen"), f"{folder}/taught-{number}")
+        words = by_words.fit(learn.select("label", "words_seen").unionByName(for_words).coalesce(tasks))
+        meta = by_meta.fit(learn.select("label", "meta_seen").unionByName(for_meta).coalesce(tasks))
     both = LogisticRegression(featuresCol="scores", labelCol="label", regParam=0.001).fit(_with_scores(held, words, meta))
     return QualityModel(features, words, meta, both)
 
@@ -155,5 +164,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, folder: str, name: str = "
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of being bad, and whether it is kept, for every document."""
-    scored = score_quality(read_documents(spark, base_dir), read_table(spark, base_dir, "labels"), new_output_dir(spark, "document_quality"))
+    docs, folder = read_documents(spark, base_dir), new_output_dir(spark, "document_quality")
+    model = fit_quality(docs, read_table(spark, base_dir, "labels"), folder)
+    if model is None:
+        scored = docs.withColumn("bad", F.lit(None).cast("double"))
+    else:
+        scored = model.judge(spark.read.parquet(f"{folder}/features"))
     return scored.select("doc_id", "bad", (F.coalesce("bad", F.lit(0.0)) < 0.5).alias("kept"))

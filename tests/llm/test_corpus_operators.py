@@ -15,7 +15,7 @@ from canvass.llm.mixing import mix, schedule_area, schedule_position
 from canvass.llm.near_dedup import link_texts
 from canvass.llm.packing import pack, plan_windows
 from canvass.llm.personal_data import find_personal_data, redact, span_list
-from canvass.llm.quality import score_quality
+from canvass.llm.quality import fit_quality, score_quality
 from canvass.llm.sharding import grouping_key, shard_by_bytes
 from canvass.llm.token_files import read_token_files, write_token_files
 from canvass.llm.tokens import UINT32, WordEncoder, count_tokens, piece_encoder, vocabulary
@@ -206,6 +206,13 @@ def test_quality_is_learned_from_held_out_accuracy(spark, folder):
     assert ((unseen["bad"] >= 0.5) == (unseen["terms"] <= 1)).mean() > 0.95
 
 
+def test_quality_learns_from_every_page(spark, folder):
+    pages = spark.range(9000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("page"), F.when(F.col("id") % 3 == 0, "grumble")).alias("text"), F.lit("en").alias("lang"), F.lit("s").alias("source"))
+    labels = pages.filter("doc_id < 300").select("doc_id", (F.col("doc_id") % 3 != 0).cast("int").alias("quality"), F.lit(0).alias("toxic"))
+    assert fit_quality(pages, labels, folder, rounds=1) is not None
+    assert spark.read.parquet(f"{folder}/features").count() == 9000
+
+
 def test_empty_tables_give_no_rows(spark, folder):
     none = spark.createDataFrame([], SCHEMA)
     index = f"test_empty_{folder.rsplit('/', 1)[-1]}"
