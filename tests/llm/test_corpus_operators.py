@@ -174,6 +174,28 @@ def test_personal_data_is_found_and_redacted(docs, folder):
     assert rows[0]["base"] == rows[1]["base"] == ""
 
 
+def test_personal_data_in_wider_forms_is_added(spark, folder):
+    # Made-up people and numbers; a third of the phone numbers lack the plus sign, as many as have it.
+    rows, want = [], {}
+    for i in range(1200):
+        phone, name = f"({200 + i % 700}) 555-{1000 + i * 7 % 9000}", f"name{i}"
+        text, hidden = [
+            (f"please call +1 {phone} today", None),
+            (f"please call {phone} today", phone),
+            (f"please write to {name}@host{i % 9}.org today", None),
+            (f"please write to {name} [at] host{i % 9} [dot] org today", f"{name} [at] host{i % 9} [dot] org"),
+            (f"order {10_000_000 + i * 7919} and key a{1_000_000_000 + i * 104_729} of {name} @ home. Then", None),
+            (f"please call 1 {phone} today", f"1 {phone}"),
+        ][i % 6]
+        rows.append((i, text))
+        if hidden:
+            want[i] = hidden
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), folder).collect()
+    added = {r["doc_id"]: [rows[r["doc_id"]][1][s["begin"] : s["end"]] for s in r["spans"] if s not in r["base"]] for r in found}
+    assert sum(added[i] == [span] for i, span in want.items()) >= 0.98 * len(want)
+    assert not any(spans for i, spans in added.items() if i not in want)
+
+
 def test_vector_links_equal_brute_force(spark, folder):
     random = np.random.default_rng(5)
     vectors = random.standard_normal((300, 32))
