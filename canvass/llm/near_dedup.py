@@ -21,7 +21,8 @@ from canvass.llm.corpus import read_documents, text_or_empty
 from canvass.plans.workspace import new_output_dir, written
 
 #: Hash functions, and how many of their minima make up one band.  Two sets with a similarity of 0.8
-#: share no band in one of 20 million cases.
+#: share no band in one of 20 million cases.  In crowded buckets they need a second band in common, which
+#: about one pair in a million lacks.
 MINIMA = 128
 BAND = 4
 
@@ -164,8 +165,8 @@ def link_texts(docs: DataFrame, folder: str, width: int = 5, percent: int = 80,
 def _across(shared: DataFrame, parts: DataFrame, facts: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Likely pairs that share a bucket but belong to different components so far.
 
-    A crowded bucket is divided by every other band of its members: similar texts share several
-    bands, so they still meet, while texts that only have one frequent passage in common don't.
+    A crowded bucket is divided by every other band of its members: similar texts nearly always share
+    several bands and still meet (see ``BAND`` for how many don't), while texts that only have one frequent passage in common don't.
     """
     known = shared.join(parts, "id", "left").select("band", "place", "id", F.coalesce("component_id", "id").alias("component"))
     mixed = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).filter("low < high")
