@@ -2,13 +2,15 @@
 
 A rotation is learned so that the signs of the rotated vectors make balanced binary codes that
 lose as little as possible.  Close vectors have codes that differ in few bits, so at least one
-part of the code differs in two bits at most; tables over the parts find such pairs, the whole
+part of the code differs in a few bits at most; tables over the parts find such pairs, the whole
 code sorts most others out, and the original vectors decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -64,26 +66,48 @@ def encode(vectors: DataFrame, mean: np.ndarray, matrix: np.ndarray) -> DataFram
     return vectors.select("id", "vector").mapInArrow(codes, "id bigint, vector array<double>, code bigint")
 
 
+def share_that_differs(sample: np.ndarray, mean: np.ndarray, threshold: float) -> float:
+    """Share of code bits in which two vectors with a cosine of ``threshold`` differ.
+
+    Codes are taken after the mean is subtracted.  That shortens vectors with a common direction and
+    widens the angle between them; the shortest hundredth aside, none is wider than this.
+    """
+    lengths = np.linalg.norm(sample / np.linalg.norm(sample, axis=1, keepdims=True) - mean, axis=1)
+    half = np.sqrt((1 - threshold) / 2) / max(np.quantile(lengths, 0.01), 1e-9)
+    return float(2 * np.arcsin(min(half, 1.0)) / np.pi)
+
+
+def flips_needed(differ: float, part_bits: int, parts: int) -> int:
+    """Bits to flip on both sides so that 99 of 100 pairs meet in some part."""
+    for flips in range(1, part_bits // 2 + 1):
+        meet = sum(comb(part_bits, i) * differ**i * (1 - differ) ** (part_bits - i) for i in range(2 * flips + 1) if i <= part_bits)
+        if 1 - (1 - meet) ** parts >= 0.99:
+            return flips
+    return -(-part_bits // 2)
+
+
 def similar_pairs(vectors: DataFrame, threshold: float, folder: str, part_bits: int = PART_BITS) -> DataFrame:
     """Pairs (a, b), a < b, of vectors with a cosine of at least ``threshold``; rows (id, vector) of one length.
 
-    All pairs whose codes differ in at most two bits in some part, and by no more bits in all
-    than the angle makes likely, are compared in double precision.  Nearly all pairs are found,
+    All pairs whose codes differ in few bits in some part, and by no more bits in all than the
+    angle makes likely (both limits follow from the angle after centring), are compared in double precision.  Nearly all pairs are found,
     none below the threshold.
     """
     sample = np.array([r["vector"] for r in vectors.orderBy(F.xxhash64("id")).limit(TRAINING_VECTORS).select("vector").collect()], float)
     if not len(sample):
         return vectors.select(F.col("id").alias("a"), F.col("id").alias("b"))
     bits = min(64, sample.shape[1])
-    coded = written(encode(vectors, *fit_rotation(sample, bits)), f"{folder}/codes")
+    mean, matrix = fit_rotation(sample, bits)
+    coded = written(encode(vectors, mean, matrix), f"{folder}/codes")
     part_bits = min(part_bits, bits)
     parts = -(-bits // part_bits)
-    differ = np.arccos(threshold) / np.pi
+    differ = share_that_differs(sample, mean, threshold)
     most = int(np.ceil(bits * differ + 4.5 * np.sqrt(bits * differ * (1 - differ))))
     part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     own = coded.select("id", "code", part.alias("part")).withColumn("value", F.expr(f"shiftrightunsigned(code, part * {part_bits}) & {(1 << part_bits) - 1}L"))
-    # Both sides of a pair also stand in the buckets one bit away, so they meet up to two bits apart.
-    flips = F.explode(F.array(F.lit(0).cast("bigint"), *[F.lit(1 << i).cast("bigint") for i in range(part_bits)]))
+    # Both sides of a pair also stand in the buckets some bits away, so they meet up to twice as many bits apart.
+    masks = [sum(1 << i for i in places) for n in range(flips_needed(differ, part_bits, parts) + 1) for places in combinations(range(part_bits), n)]
+    flips = F.explode(F.array(*[F.lit(m).cast("bigint") for m in masks]))
     keys = own.select("id", "code", "part", "value", flips.alias("flip")).select("id", "code", "part", F.col("value").bitwiseXOR(F.col("flip")).alias("bucket"))
     x, y = keys.alias("x"), keys.alias("y")
     near = F.bit_count(F.col("x.code").bitwiseXOR(F.col("y.code"))) <= most

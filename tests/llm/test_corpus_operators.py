@@ -213,6 +213,21 @@ def test_vector_links_equal_brute_force(spark, folder):
     assert all((got[1000 + i]["n_links"], got[1000 + i]["component_id"]) == (0, 1000 + i) for i in range(len(odd)))
 
 
+def test_vectors_with_a_common_direction_are_linked(spark, folder):
+    random = np.random.default_rng(3)
+    own = random.standard_normal((400, 63))
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    aside = random.standard_normal((400, 63))
+    aside -= (aside * own).sum(axis=1, keepdims=True) * own
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    turn = 1 - 0.045 / 0.19  # of the parts beside the common one, so that the cosine is 0.955
+    own = np.vstack([own, turn * own + np.sqrt(1 - turn**2) * aside])
+    vectors = np.hstack([np.full((800, 1), 0.9), np.sqrt(0.19) * own])
+    links = (vectors @ vectors.T >= 0.95).sum() - 800
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    assert link_vectors(rows, 0.95, folder).agg(F.sum("n_links")).first()[0] >= 0.97 * links
+
+
 def test_quality_is_learned_from_held_out_accuracy(spark, folder):
     # Made-up pages: bad ones shout or hold an invented insult.
     rows = []
