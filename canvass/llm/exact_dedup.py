@@ -45,21 +45,43 @@ def deduplicate(digests: DataFrame, index: str, folder: str, key: str = "doc_id"
     same batch again adds nothing and gives the same rows.  Rows that repeat a key with the same
     text are both marked as kept.  ``folder`` is new and takes intermediate tables.
     """
+    return _decided(digests, _answers(digests, index, folder, key), key)
+
+
+def _answers(digests: DataFrame, index: str, folder: str, key: str) -> DataFrame:
+    """Add a batch to ``index``; digest, keep_id and group_size of each of its texts."""
     spark = digests.sparkSession
     groups = written(digests.groupBy("digest").agg(F.max(key).alias("newest"), F.count(F.lit(1)).alias("group_size")), f"{folder}/groups")
     known = spark.table(index)
     new = groups.join(known.hint("merge"), "digest", "left_anti").select("digest", F.col("newest").cast("bigint").alias("keep_id"))
     buckets = int(spark.sql(f"describe formatted {index}").filter("col_name = 'Num Buckets'").first()["data_type"])
     new.repartition(buckets, "digest").write.format("parquet").bucketBy(buckets, "digest").sortBy("digest").mode("append").saveAsTable(index)
+    return written(groups.join(spark.table(index), "digest").select("digest", "keep_id", "group_size"), f"{folder}/answers")
+
+
+def _decided(digests: DataFrame, answers: DataFrame, key: str) -> DataFrame:
     # One row per text.  Both sides are plain tables, so a text with a large share of all rows is split over many tasks.
-    answers = written(groups.join(spark.table(index), "digest").select("digest", "keep_id", "group_size"), f"{folder}/answers")
     return digests.join(answers, "digest").select(key, "digest", "keep_id", "group_size", (F.col(key) == F.col("keep_id")).alias("kept"))
 
 
+def deduplicate_in_batches(digests: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
+    """Decide which documents of a whole collection stay, with a new index.
+
+    The upper half of the keys goes first, so of equal texts the one with the largest key stays;
+    the lower half then meets the index.  Columns are those of ``deduplicate``, but group_size
+    counts the equal texts of both batches.  ``folder`` is new and takes the index.
+    """
+    index = f"text_digests_{uuid.uuid4().hex}"
+    create_index(digests.sparkSession, index, f"{folder}/index")
+    middle = digests.agg(F.percentile_approx(key, 0.5)).first()[0]
+    upper = F.coalesce(F.col(key) > F.lit(middle), F.lit(False))
+    first, second = [_answers(digests.filter(part), index, f"{folder}/{name}", key) for name, part in (("upper", upper), ("lower", ~upper))]
+    texts = first.unionByName(second).groupBy("digest").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    return _decided(digests, written(texts, f"{folder}/texts"), key)
+
+
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, the equal one that stays, how many are equal, and the digest of its text."""
     folder = new_output_dir(spark, "exact_duplicates")
-    index = f"text_digests_{uuid.uuid4().hex}"
-    create_index(spark, index, f"{folder}/index")
     digests = written(digest_documents(read_documents(spark, base_dir)), f"{folder}/digests")
-    return deduplicate(digests, index, folder).select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+    return deduplicate_in_batches(digests, folder).select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.corpus import read_documents, word_count
-from canvass.llm.exact_dedup import create_index, deduplicate, digest_documents
+from canvass.llm.exact_dedup import deduplicate_in_batches, digest_documents
 from canvass.llm.mixing import cycling_schedules, mix
 from canvass.llm.near_dedup import link_texts
 from canvass.llm.packing import pack
@@ -37,10 +37,8 @@ def drop_bad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts keep the one with the largest id; of repeated rows keep one."""
     folder = new_output_dir(spark, "pipeline/exact")
-    index = f"text_digests_{folder.rsplit('/', 1)[-1]}"
-    create_index(spark, index, f"{folder}/index")
     digests = written(digest_documents(docs), f"{folder}/digests")
-    dropped = deduplicate(digests, index, folder).filter(~F.col("kept")).select("doc_id")
+    dropped = deduplicate_in_batches(digests, folder).filter(~F.col("kept")).select("doc_id")
     repeated = digests.groupBy("doc_id", "digest").count().filter("count > 1").select("doc_id")
     out = written(dropped.withColumn("repeated", F.lit(False)).unionByName(repeated.withColumn("repeated", F.lit(True))).distinct(), f"{folder}/out")
     single = docs.join(out.select("doc_id"), "doc_id", "left_anti")

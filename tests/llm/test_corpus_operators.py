@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from canvass.llm.exact_dedup import create_index, deduplicate, digest_documents
+from canvass.llm.exact_dedup import create_index, deduplicate, deduplicate_in_batches, digest_documents
 from canvass.llm.mixing import mix, schedule_area, schedule_position
 from canvass.llm.near_dedup import link_texts
 from canvass.llm.packing import pack, plan_windows
@@ -133,6 +133,8 @@ def test_exact_duplicates_and_a_second_batch(spark, docs, folder):
     want = {(i, d, max(g), len(g), i == max(g)) for d, g in groups.items() for i in g}
     assert {tuple(r) for r in deduplicate(digests, index, f"{folder}/first").collect()} == want
     assert {tuple(r) for r in deduplicate(digests, index, f"{folder}/again").collect()} == want
+    assert {tuple(r) for r in deduplicate_in_batches(digests, f"{folder}/halves").collect()} == want
+    assert spark.read.parquet(f"{folder}/halves/lower/groups").count() > 0
     later = digests.select((F.col("doc_id") + 100).alias("doc_id"), "digest")
     assert not any(r["kept"] for r in deduplicate(later, index, f"{folder}/later").collect())
     assert spark.table(index).count() == len(groups)
