@@ -108,6 +108,13 @@ def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in cols])
 
 
+def encode_responses(rows: DataFrame, codebook: DataFrame, fmt: str = SUBMITTED_AT_FORMAT) -> DataFrame:
+    """Parse ``submitted_at``, add ``day_name`` and ``season`` and encode all answers; other columns stay."""
+    timed = parse_timestamp(rows, "submitted_at", fmt)
+    derived = timed.withColumns({"day_name": day_name_of("submitted_at"), "season": season_of("submitted_at")})
+    return encode_ordinal(encode_binary(derived), codebook)
+
+
 def preprocess(raw: DataFrame, codebook: DataFrame, fmt: str = SUBMITTED_AT_FORMAT) -> DataFrame:
     """Raw survey (17 text columns, missing tokens already null) -> the 19-column encoded table.
 
@@ -117,10 +124,7 @@ def preprocess(raw: DataFrame, codebook: DataFrame, fmt: str = SUBMITTED_AT_FORM
     """
     deduped = drop_duplicates(raw)
     filled = impute_mode(deduped, ["self_employed"])
-    timed = parse_timestamp(filled, "submitted_at", fmt)
-    derived = timed.withColumns({"day_name": day_name_of("submitted_at"), "season": season_of("submitted_at")})
-    encoded = encode_ordinal(encode_binary(derived), codebook)
-    return encoded.select(*ENCODED_COLUMNS)
+    return encode_responses(filled, codebook, fmt).select(*ENCODED_COLUMNS)
 
 
 def null_key_filter(*cols: str) -> Column:

@@ -7,9 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from canvass.plans.workspace import new_output_dir
+from canvass.plans.workspace import new_output_dir, stored
 from canvass.schema import RAW_COLUMNS
 from canvass.sources.tables import read_uploads
 from canvass.sources.uploads import parse_uploads, validation_report
@@ -89,11 +88,12 @@ def resent_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def first_uploads(lines: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """file_name and upload_id of the first upload, by arrival and then id, of each file name that ``loaded`` lacks."""
+    uploads = lines.groupBy("upload_id").agg(F.min("file_name").alias("file_name"), F.min("received_at").alias("received_at"))
+    if loaded is not None:
+        uploads = uploads.join(loaded.select("file_name"), "file_name", "left_anti")
+    return uploads.groupBy("file_name").agg(F.min(F.struct("received_at", "upload_id")).getField("upload_id").alias("upload_id"))
 
 
 def load_new_uploads(spark: SparkSession, lines: DataFrame, table_dir: str) -> DataFrame:
@@ -111,14 +111,7 @@ def load_new_uploads(spark: SparkSession, lines: DataFrame, table_dir: str) -> D
     """
     loaded_path = os.path.join(table_dir, "loaded")
     records_path = os.path.join(table_dir, "records")
-    loaded = _read_or_none(spark, loaded_path)
-
-    uploads = lines.groupBy("upload_id").agg(F.min("file_name").alias("file_name"), F.min("received_at").alias("received_at"))
-    if loaded is not None:
-        uploads = uploads.join(loaded.select("file_name"), "file_name", "left_anti")
-    first = uploads.groupBy("file_name").agg(
-        F.min(F.struct("received_at", "upload_id")).getField("upload_id").alias("upload_id")
-    )
+    first = first_uploads(lines, stored(spark, loaded_path))
     load_id = uuid.uuid4().hex
     chosen = lines.join(first.select("upload_id"), "upload_id", "left_semi")
     parsed = parse_uploads(chosen).filter(F.col("reason").isNull())
