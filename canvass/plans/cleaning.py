@@ -11,10 +11,12 @@ from canvass.functions.calendar import day_name_of, parse_submitted_at, season_o
 from canvass.functions.labels import conditional_label as gender_label
 from canvass.functions.labels import interaction_label as interest_history_label
 from canvass.operators import clean, profile
-from canvass.plans.workspace import new_output_dir
-from canvass.schema import ENCODED_SCHEMA, NO_MAYBE_YES_CODES, RAW_COLUMNS
+from canvass.operators.privacy import suppress_rare
+from canvass.operators.repair import repair_answers
+from canvass.plans.workspace import new_output_dir, written
+from canvass.schema import CODED_COLUMNS, ENCODED_SCHEMA, NO_MAYBE_YES_CODES, RAW_COLUMNS
 from canvass.sources.csv import inferred_schema_profile, read_csv_by_name, read_csv_inferred, write_csv
-from canvass.sources.tables import read_codebook, read_coded, read_raw_survey
+from canvass.sources.tables import read_codebook, read_coded, read_raw_survey, read_table
 
 # Sentinel that never occurs in survey text, so CSV round trips read an empty unquoted
 # field as null and a quoted empty field as the empty string.
@@ -116,3 +118,16 @@ def reread_encoded_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     path = os.path.join(new_output_dir(spark, "reread_encoded_csv"), "encoded_csv")
     write_csv(read_coded(spark, base_dir), path)
     return inferred_schema_profile(spark, read_csv_inferred(spark, path, multi_line=True))
+
+
+def repair_answer_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw responses with each answer in one spelling, so that encoding doesn't lose it and reports don't split it."""
+    raw = read_table(spark, base_dir, "survey_raw").select(*RAW_COLUMNS)
+    return repair_answers(raw, read_codebook(spark, base_dir), CODED_COLUMNS, ["country", "occupation"], ["submitted_at"])
+
+
+def anonymised_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the encoded responses without times and without rare combinations of gender, country and occupation."""
+    answers = read_coded(spark, base_dir).select(*RAW_COLUMNS[1:])
+    released = suppress_rare(answers, ["gender", "country", "occupation"], drop=["occupation", "country"])
+    return written(released, new_output_dir(spark, "anonymised_release"))
