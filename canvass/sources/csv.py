@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,9 @@ MAX_RECORDS_PER_FILE = 1_000_000
 # Text that is quoted in a CSV file: empty, with a comma, quote or line break, or with spaces at an edge.
 NEEDS_QUOTES = r'^$|[",\r\n]|^\s|\s$'
 
+# Files whose header line is looked up at the same time.
+HEADERS_AT_ONCE = 16
+
 _READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -42,11 +47,22 @@ _READ_OPTIONS = {
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
-    """The column names of each header line in use, and the files that start with it."""
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
-    first = lines.filter("file_block_start = 0 and trim(value) != ''").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
-    groups = first.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
-    return [(next(csv.reader([g["header"].removeprefix("\ufeff")])), g["files"]) for g in groups]
+    """The column names of each header line in use, and the files that start with it.
+
+    Of each file only the first line that isn't blank is read, several files at a time.
+    """
+    files = [unquote(file) for file in sorted(spark.read.text(path).inputFiles())]
+
+    def header(file: str) -> str | None:
+        first = spark.read.text(file).filter("_metadata.file_block_start = 0 and trim(value) != ''").first()
+        return None if first is None else first["value"].removeprefix("\ufeff")
+
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for file, line in zip(files, pool.map(header, files), strict=True):
+            if line is not None:
+                groups.setdefault(line, []).append(file)
+    return [(next(csv.reader([line])), own) for line, own in groups.items()]
 
 
 def read_csv_by_name(
@@ -58,11 +74,13 @@ def read_csv_by_name(
     null_value: str | None = None,
     multi_line: bool = False,
     header: Sequence[str] | None = None,
+    rename: Callable[[str], str] = str,
 ) -> DataFrame:
     """Read CSV files with a header and bind columns **by header name** to ``schema``.
 
     Each file is bound by its own header, so files may order their columns differently.  Finding the
-    headers reads the files once more; ``header`` gives the names where all files are known to share them.
+    headers reads the first line of each file; ``header`` gives the names where all files are known to share them.
+    ``rename`` turns a header's name into the schema's.
 
     Fields equal to a missing-value token (by default the pandas list, which includes the
     empty field) become null before casting.  A column of ``schema`` absent from the header
@@ -80,10 +98,10 @@ def read_csv_by_name(
     groups = [(list(header), [])] if header else _files_by_header(spark, path)
     out = spark.createDataFrame([], schema)
     for names, files in groups:
-        text = reader.schema(T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])).csv(path)
-        if len(groups) > 1:
-            text = text.filter(F.col("_metadata.file_path").isin(files))
-        bound = text.select(*[_bind(f, names, na_values, timestamp_format) for f in schema.fields])
+        texts = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        text = reader.schema(texts).csv(files if len(groups) > 1 else path)
+        known = [rename(name) for name in names]
+        bound = text.select(*[_bind(f, known, na_values, timestamp_format) for f in schema.fields])
         out = bound if names is groups[0][0] else out.unionByName(bound)
     return out
 
