@@ -7,14 +7,14 @@ aggregate, so each is one scan plus one shuffle of pre-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.codes import decode_column
 from canvass.functions.labels import conditional_label, interaction_label
-from canvass.functions.numeric import round_half_even, round_half_up, safe_pct
+from canvass.functions.numeric import chi2_upper_tail, round_half_even, round_half_up, safe_pct
 from canvass.operators.clean import select_columns
-from canvass.operators.stats import chi_square, group_stats
+from canvass.operators.stats import group_stats
 from canvass.operators.tables import crosstab, order_key, rank_few, row_percent, row_total
 from canvass.schema import SEASONS
 
@@ -55,24 +55,30 @@ def outcomes_by_family_history(coded: DataFrame) -> DataFrame:
 def treatment_by_gender(coded: DataFrame) -> DataFrame:
     """Treatment rate by gender (n, mean, std, sem) with the gender x treatment chi-square test on every row.
 
-    The one-row test result enters as one scalar subquery (a struct of both figures), so no
-    join is planned and the test runs once.
+    The table is read once: the test (with Yates' correction) comes from the two rows of the result.  All four cells of a 2 x 2
+    table are equally far from what is expected, so each row can tell that distance from its own numbers.
     """
     agg = coded.filter(F.col("gender").isNotNull()).groupBy("gender").agg(
         F.avg("treatment").alias("mean"),
         F.count("treatment").alias("n"),
         F.stddev_samp("treatment").alias("std"),
+        F.coalesce(F.sum("treatment"), F.lit(0)).cast("double").alias("_yes"),
     )
-    test = chi_square(coded, "gender", "treatment").select(F.struct("chi2", "p_value").alias("t")).scalar()
-    label = decode_column("gender", {0: "Female", 1: "Male"})
-    return agg.select(
-        label.alias("gender"),
+    n, yes, both = F.col("n").cast("double"), F.col("_yes"), Window.partitionBy()  # one row for each gender
+    total, all_yes = F.sum(n).over(both), F.sum(yes).over(both)
+    genders = (total * total - F.sum(n * n).over(both)) / 2  # the two numbers of rows multiplied; 0 if one is missing
+    far = F.max(F.abs(yes - F.try_divide(n * all_yes, total))).over(both)
+    margins = genders * all_yes * (total - all_yes)
+    chi2 = F.when(margins > 0, total**3 * F.greatest(far - 0.5, F.lit(0.0)) ** 2 / margins).otherwise(0.0)
+    tested = agg.withColumns({"chi2": chi2, "_dof": F.when(margins > 0, 1).otherwise(0)})
+    return tested.select(
+        decode_column("gender", {0: "Female", 1: "Male"}).alias("gender"),
         "mean",
         F.col("n").cast("bigint").alias("n"),
         "std",
         F.try_divide(F.col("std"), F.sqrt(F.col("n").cast("double"))).alias("sem"),
-        test.getField("chi2").alias("chi2"),
-        test.getField("p_value").alias("p_value"),
+        "chi2",
+        chi2_upper_tail(F.col("chi2"), F.col("_dof")).alias("p_value"),
     )
 
 
@@ -83,17 +89,17 @@ def outcomes_by_days_indoors(coded: DataFrame, codebook: DataFrame) -> DataFrame
     days-indoors levels present), a variant some charts use for their error bars.
     """
     stats = group_stats(coded, ["days_indoors"], OUTCOMES_BY_DAYS_INDOORS, "outcome")
-    levels = stats.select("days_indoors").distinct().agg(F.count(F.lit(1))).scalar()
+    levels = F.count(F.lit(1)).over(Window.partitionBy()) / len(OUTCOMES_BY_DAYS_INDOORS)  # a few rows for each level
     labels = codebook.filter(F.col("column_name") == "days_indoors").select(
         F.col("code").alias("days_indoors"), F.col("label").alias("_label")
     ).dropDuplicates(["days_indoors"])
-    return stats.join(labels, "days_indoors", "left").select(
+    return stats.withColumn("_levels", levels).join(labels, "days_indoors", "left").select(
         F.col("_label").alias("days_indoors"),
         "outcome",
         "mean",
         "std",
         F.try_divide(F.col("std"), F.sqrt(F.col("n").cast("double"))).alias("sem"),
-        F.try_divide(F.col("std"), F.sqrt(levels.cast("double"))).alias("sem_by_groups"),
+        F.try_divide(F.col("std"), F.sqrt("_levels")).alias("sem_by_groups"),
     )
 
 

@@ -54,12 +54,13 @@ def group_sem(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Per group: ``n``, ``mean``, ``std``, ``sem`` = std / sqrt(n) and ``sem_by_groups`` = std / sqrt(groups).
 
     ``sem_by_groups`` divides by the root of the number of groups in the result, a variant
-    some reports use; the group count enters as a scalar subquery over the aggregated rows.
+    some reports use; the group count enters as a scalar subquery over the aggregated rows.  It refers to all of
+    their figures, so that both plans stay the same up to the shuffle and Spark reads the table once.
     """
     agg = df.filter(null_key_filter(*keys)).groupBy(*keys).agg(
         F.count(col).alias("n"), F.avg(col).alias("mean"), F.stddev_samp(col).alias("std")
     )
-    groups = agg.agg(F.count(F.lit(1))).scalar()
+    groups = agg.agg(F.count_if((F.col("n") >= 0) | (F.col("mean") > F.col("std")))).scalar()  # n is never below 0
     return agg.select(
         *keys,
         "n",

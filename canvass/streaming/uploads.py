@@ -8,19 +8,20 @@ Flow:
    writes to folders named by its number, so a batch that runs again after a stop adds nothing twice.
 2. :func:`start_treatment_counts` and :func:`start_daily_counts` read the ingested table
    as a stream and keep running counts in checkpointed state, writing a full snapshot per micro-batch.
+   Run them when the ingest isn't in the middle of a batch: they take in files as soon as they see them.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from canvass.functions.calendar import try_parse_submitted_at
+from canvass.plans.workspace import stored
 from canvass.schema import RAW_COLUMNS, UPLOAD_SCHEMA
 from canvass.sources.uploads import parse_uploads
 
@@ -52,38 +53,33 @@ def read_upload_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def _ingest_writer(table_path: str):
-    """Parses one micro-batch; headers and parked lines lie beside the table."""
-    headers_path, parked_path = f"{table_path}_headers", f"{table_path}_parked"
+    """Parses one micro-batch; headers, parked lines and marks of finished batches lie beside the table.
+
+    A batch counts as written once its mark is there, a single file that comes last.  A batch that stopped before, however far it
+    had come, is written again from the start.
+    """
+    headers_path, parked_path, finished_path = f"{table_path}_headers", f"{table_path}_parked", f"{table_path}_finished"
 
     def write(batch: DataFrame, number: int) -> None:
         spark, batch = batch.sparkSession, batch.select(UPLOAD_SCHEMA.names)
+        if stored(spark, f"{finished_path}/batch={number}") is not None:
+            return  # jobs that follow the table may have seen it
         batch.filter("line_no = 1").write.mode("overwrite").parquet(f"{headers_path}/batch={number}")
         headers = spark.read.schema(UPLOAD_SCHEMA).parquet(headers_path).select(UPLOAD_SCHEMA.names)
         lines = batch.filter("line_no > 1")
-        parked = _stored(spark, f"{parked_path}/batch={number - 1}")
+        parked = stored(spark, f"{parked_path}/batch={number - 1}")
         if parked is not None:
             lines = lines.unionByName(parked)
         known = headers.select("upload_id").distinct()
         lines.join(known, "upload_id", "left_anti").write.mode("overwrite").parquet(f"{parked_path}/batch={number}")
-        if _stored(spark, f"{table_path}/batch={number}") is not None:
-            return  # written before a stop; jobs reading the table may have seen it
         ready = lines.join(known, "upload_id", "left_semi").select(UPLOAD_SCHEMA.names)
         accepted = F.col("reason").isNull()
         parsed = parse_uploads(ready.unionByName(headers))
-        parsed.withColumns({"line": F.when(~accepted, F.col("line")), "outcome": F.when(accepted, ACCEPTED).otherwise(REJECTED)}).write.partitionBy(
-            "outcome"
-        ).parquet(f"{table_path}/batch={number}")
+        parsed.withColumns({"line": F.when(~accepted, F.col("line")), "outcome": F.when(accepted, ACCEPTED).otherwise(REJECTED)}).write.mode(
+            "overwrite"
+        ).partitionBy("outcome").parquet(f"{table_path}/batch={number}")
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{finished_path}/batch={number}")
 
     return write
 
@@ -101,21 +97,21 @@ def start_upload_ingest(
     return writer.start()
 
 
+def _ingested(spark: SparkSession, table_path: str, outcome: str) -> DataFrame:
+    """Records of finished batches."""
+    table = spark.read.schema(INGESTED_SCHEMA).parquet(table_path).filter(F.col("outcome") == outcome)
+    finished = stored(spark, f"{table_path}_finished")
+    return table.limit(0) if finished is None else table.join(finished.select(F.col("batch").cast("bigint")), "batch", "left_semi")
+
+
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """Accepted records ingested so far: upload_id, line_no and the 17 survey columns as text."""
-    return (
-        spark.read.schema(INGESTED_SCHEMA)
-        .parquet(table_path)
-        .filter(F.col("outcome") == ACCEPTED)
-        .select("upload_id", "line_no", *RAW_COLUMNS)
-    )
+    return _ingested(spark, table_path, ACCEPTED).select("upload_id", "line_no", *RAW_COLUMNS)
 
 
 def read_ingest_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
     """Rejected records ingested so far: upload_id, line_no, line and reason."""
-    return spark.read.schema(INGESTED_SCHEMA).parquet(table_path).filter(F.col("outcome") == REJECTED).select(
-        "upload_id", "line_no", "line", "reason"
-    )
+    return _ingested(spark, table_path, REJECTED).select("upload_id", "line_no", "line", "reason")
 
 
 def _accepted_stream(spark: SparkSession, table_path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import datetime as dt
 import glob
@@ -180,6 +181,30 @@ def test_stream_restart_matches_batch(spark, small_dir, first):
     assert counts == want
 
 
+@pytest.mark.parametrize(
+    "first,stopped",
+    [("line_no <= 2", "before the table is written"), ("line_no <= 2", "in the middle of the write"), ("line_no = 1", "before the mark"), ("line_no <= 2", "after the mark")],
+)
+def test_a_stopped_batch_runs_again(spark, small_dir, tmp_path, monkeypatch, first, stopped):
+    lines = spark.read.parquet(os.path.join(small_dir, "csv_lines.parquet")).filter("upload_id % 4 = 0")
+    table = str(tmp_path / "table")
+    write = streams._ingest_writer(table)
+    with monkeypatch.context() as patch:
+        if stopped == "before the table is written":
+            patch.setattr(streams, "parse_uploads", lambda _: 1 / 0)
+        elif stopped in ("in the middle of the write", "before the mark"):
+            patch.setattr(type(spark), "range", lambda *_: 1 / 0)
+        with contextlib.suppress(ZeroDivisionError):
+            write(lines.filter(first), 0)
+    if stopped == "in the middle of the write":  # some files are there, others not yet
+        for file in sorted(glob.glob(f"{table}/batch=0/outcome=*/part-*"))[::2] + glob.glob(f"{table}/batch=0/_SUCCESS"):
+            os.remove(file)
+    write(lines.filter(first), 0)
+    write(lines.filter(f"not ({first})"), 1)
+    want = parse_uploads(lines).filter("reason is null").select("upload_id", "line_no", *RAW_COLUMNS)
+    assert Counter(map(tuple, streams.read_ingested(spark, table).collect())) == Counter(map(tuple, want.collect()))
+
+
 @pytest.mark.parametrize("query", ["approx_distinct_occupations", "approx_top_occupations", "approx_submission_hour_quantiles"])
 def test_estimates_within_bounds(spark, odd_dir, query):
     from canvass.plans import estimates
