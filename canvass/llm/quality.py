@@ -10,6 +10,7 @@ every document.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
@@ -73,18 +74,12 @@ def views(docs: DataFrame) -> DataFrame:
 class QualityModel:
     """Fitted stages from both views to one calibrated probability that a document is bad."""
 
-    features: PipelineModel
     words: Transformer
     meta: Transformer
     both: Transformer
 
-    def score(self, docs: DataFrame, name: str = "bad") -> DataFrame:
-        """Add ``name``, the probability from 0 to 1, to every document; nothing is shuffled."""
-        pages = docs.select(F.struct("*").alias("_row"), "text", "lang", "source")
-        return self.judge(self.features.transform(views(pages)), name).select("_row.*", name)
-
     def judge(self, seen: DataFrame, name: str = "bad") -> DataFrame:
-        """The same for rows that have their features already."""
+        """Add ``name``, the probability from 0 to 1, to rows that have their features; nothing is shuffled."""
         return self.both.transform(_with_scores(seen, self.words, self.meta)).withColumn(name, vector_to_array("probability")[1])
 
 
@@ -115,14 +110,21 @@ def _sure(scored: DataFrame, score: str, precision: float) -> Column:
     return answer
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, folder: str, labelled: int = LABELLED, rounds: int = ROUNDS, key: str = "doc_id") -> QualityModel | None:
+def _losses(answers: DataFrame) -> tuple[float, float]:
+    """Mean logarithmic loss of each view's answers to labelled pages."""
+    right = [F.when(F.col("label") == 1, F.col(c)).otherwise(1 - F.col(c)) for c in ("by_words", "by_meta")]
+    return tuple(answers.agg(*[F.avg(-F.log(F.greatest(r, F.lit(1e-6)))) for r in right]).first())
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, folder: str, labelled: int = LABELLED, rounds: int = ROUNDS, key: str = "doc_id", keep: Sequence[str] = ()) -> QualityModel | None:
     """Learn to tell bad documents (low quality or toxic) from good ones.
 
     ``labels`` has key, quality and toxic, 0 or 1; a null counts as quality 1 and toxic 0.  At
     most about ``labelled`` labels are used, chosen by hash; a fifth of them is held out for
     thresholds and calibration.  All other documents are scored in every round, and all sure
-    answers are learned from.  None if there are no examples of both sorts.  ``folder`` is new
-    and takes the features, in ``features``.
+    answers are learned from.  A view that has learned from the other is kept only if its answers to the held-out pages got
+    better; so a view that can't see what makes a page bad does no harm.  None if there are no
+    examples of both sorts.  ``folder`` is new and takes the features of all documents, in ``features``, with the columns in ``keep``.
     """
     bad = ((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("double")
     known = labels.select(F.col(key).alias("_key"), bad.alias("label")).dropDuplicates(["_key"])
@@ -130,9 +132,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folder: str, labelled: int =
     fold = F.pmod(F.xxhash64("_key", F.lit("held")), F.lit(5)).alias("fold")
     chosen = written(known.filter(pick < labelled / max(known.count(), 1)).select("_key", "label", fold), f"{folder}/labels")
     features = PipelineModel([HashingTF(inputCol="terms", outputCol="words_seen", numFeatures=TERMS, binary=True), VectorAssembler(inputCols=list(META), outputCol="meta_seen")])
-    seen = features.transform(views(docs.select(key, "text", "lang", "source"))).join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left")
-    seen = written(seen.select(key, "label", "fold", "words_seen", "meta_seen"), f"{folder}/features")
-    examples = written(seen.filter("label is not null").coalesce(4), f"{folder}/examples")
+    seen = features.transform(views(docs.select(key, "text", "lang", "source", *keep))).join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left")
+    seen = written(seen.select(key, "label", "fold", "words_seen", "meta_seen", *keep), f"{folder}/features")
+    examples = written(seen.filter("label is not null").drop(*keep).coalesce(4), f"{folder}/examples")
     if examples.groupBy("label").agg(F.countDistinct(F.col("fold") == 0).alias("n")).filter("n = 2").count() < 2:
         return None
     learn, held, open_pages = examples.filter("fold > 0"), examples.filter("fold = 0"), seen.filter("label is null")
@@ -147,19 +149,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folder: str, labelled: int =
         guesses = _with_scores(open_pages, words, meta)
         for_words = guesses.withColumn("label", sure["by_meta"]).filter("label is not null").select("label", "words_seen")
         for_meta = written(guesses.withColumn("label", sure["by_words"]).filter("label is not null").select("label", "meta_seen"), f"{folder}/taught-{number}")
-        words = by_words.fit(learn.select("label", "words_seen").unionByName(for_words).coalesce(tasks))
-        meta = by_meta.fit(learn.select("label", "meta_seen").unionByName(for_meta).coalesce(tasks))
+        taught = by_words.fit(learn.select("label", "words_seen").unionByName(for_words).coalesce(tasks)), by_meta.fit(learn.select("label", "meta_seen").unionByName(for_meta).coalesce(tasks))
+        before, after = _losses(_with_scores(held, words, meta)), _losses(_with_scores(held, *taught))
+        if after[0] >= before[0] and after[1] >= before[1]:
+            break
+        words, meta = (new if b < a else old for old, new, a, b in zip((words, meta), taught, before, after, strict=True))
     both = LogisticRegression(featuresCol="scores", labelCol="label", regParam=0.001).fit(_with_scores(held, words, meta))
-    return QualityModel(features, words, meta, both)
+    return QualityModel(words, meta, both)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folder: str, name: str = "bad") -> DataFrame:
     """Add ``name``, the calibrated probability that a document is of low quality or toxic, to all of ``docs``.
 
-    Without labels of both sorts nothing can be told: the column is null.
+    Without labels of both sorts nothing can be told: the column is null.  Each text is taken apart once; rows wait beside
+    their features until they are scored.
     """
-    model = fit_quality(docs.select("doc_id", "text", "lang", "source"), labels, folder)
-    return docs.withColumn(name, F.lit(None).cast("double")) if model is None else model.score(docs, name)
+    pages = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("_row"))
+    model = fit_quality(pages, labels, folder, keep=["_row"])
+    if model is None:
+        return docs.withColumn(name, F.lit(None).cast("double"))
+    return model.judge(docs.sparkSession.read.parquet(f"{folder}/features"), name).select("_row.*", name)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
