@@ -31,3 +31,14 @@ def ascii_lower(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words in a text; null counts as no words."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def stored_order(docs: DataFrame) -> Column:
+    """A whole number for each row of a table that Spark has written, rising in the order it was written in.
+
+    Readers deal files out by size, so the order is taken from the files' numbers and the rows'
+    places in them.
+    """
+    file = docs.metadataColumn("_metadata")
+    number = [F.coalesce(F.regexp_extract(file["file_name"], pattern, 1).try_cast("bigint"), F.lit(0)) for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    return F.shiftleft(number[0], 42) + F.shiftleft(number[1], 32) + file["row_index"]

@@ -1,31 +1,36 @@
 """Packing documents into training sequences of a fixed length.
 
-Documents are cut into pieces of at most one window.  Which pieces share a window is decided
-on the histogram of their lengths alone: all combinations of up to three lengths that fill a
+Documents are cut into pieces of at most one window.  The pieces are divided, in the order in
+which training reads them, into blocks that one task can hold.  Which pieces of a block share a window is decided
+on the histogram of their lengths: all combinations of up to three lengths that fill a
 window are enumerated, and non-negative least squares finds how often to use each, so that
 together they use up the histogram.  The counts are rounded down; the pieces left over are laid
-end to end and cut at the windows' borders.
+end to end and cut at the windows' borders.  Windows are numbered in reading order.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.llm.corpus import read_documents, text_or_empty
-from canvass.llm.running import running_total
 from canvass.llm.tokens import UINT32, batches_by_size, vocabulary, word_encoder
 from canvass.plans.workspace import new_output_dir, written
 
+#: About how many pieces are packed together, by one task.
+BLOCK_PIECES = 1 << 16
+
 #: Lengths within this many tokens of each other count as one; a piece wastes less than this.
 STEP = 8
 
 
+@lru_cache(maxsize=2)
 def combinations(classes: int) -> np.ndarray:
     """All ways to add one to three numbers from 1 to ``classes`` up to ``classes``: rows of three, 0 for none, largest first."""
     found = [(classes - b - c, b, c) for b in range(classes // 2 + 1) for c in range(b + 1) if classes - b - c >= b]
@@ -34,17 +39,17 @@ def combinations(classes: int) -> np.ndarray:
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The x >= 0 that brings a @ x closest to b, by the active-set method of Lawson and Hanson."""
-    gram, goal = a.T @ a, a.T @ b
     x, used = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
     for _ in range(4 * a.shape[0]):
-        slope = np.where(used, -np.inf, goal - gram[:, used] @ x[used])
-        if slope.max() <= 1e-6 * max(1.0, b.max()):
+        slope = np.where(used, -np.inf, (b - a[:, used] @ x[used]) @ a)
+        if slope.max(initial=0) <= 1e-6 * max(1.0, b.max()):
             break
         used[slope.argmax()] = True
         while True:
             s = np.zeros_like(x)
-            ridge = 1e-9 * np.eye(int(used.sum()))  # combinations may depend on each other
-            s[used] = np.linalg.solve(gram[np.ix_(used, used)] + ridge, goal[used])
+            mine = a[:, used]
+            ridge = 1e-9 * np.eye(mine.shape[1])  # combinations may depend on each other
+            s[used] = np.linalg.solve(mine.T @ mine + ridge, mine.T @ b)
             low = used & (s <= 0)
             if not low.any():
                 break
@@ -66,6 +71,7 @@ def plan_windows(histogram: dict[int, int], classes: int) -> list[tuple[int, int
     for length, n in histogram.items():
         counts[length] = n
     ways = combinations(classes)
+    ways = ways[((counts[ways] > 0) | (ways == 0)).all(axis=1)]
     uses = np.zeros((classes + 1, len(ways)))
     for place in ways.T:
         np.add.at(uses, (place, np.arange(len(ways))), 1.0)
@@ -84,92 +90,135 @@ def plan_windows(histogram: dict[int, int], classes: int) -> list[tuple[int, int
     return rows
 
 
-def token_pieces(docs: DataFrame, vocabulary_json: bytes, end_id: int, window: int, key: str = "doc_id") -> DataFrame:
-    """Encode every whole text, append ``end_id`` and cut the ids into windows and a rest.
-
-    Returns key, start, length, doc_tokens and the ids as little-endian unsigned 16-bit integers.
-    A null text counts as empty: its one piece is the end id.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
-        for group in batches_by_size(rows, lambda row: len(row[1])):
-            out: list[tuple] = []
-            for (k, _), found in zip(group, word_encoder(vocabulary_json).encode([text for _, text in group]), strict=True):
-                ids = np.append(np.frombuffer(found, UINT32), end_id).astype("<u2")
-                out += [(k, i, min(window, len(ids) - i), len(ids), ids[i : i + window].tobytes()) for i in range(0, len(ids), window)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["key", "start", "length", "doc_tokens", "ids"])
-
-    texts = docs.select(F.col(key).cast("bigint").alias("key"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, "key bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
-
-
-def place_pieces(pieces: DataFrame, window: int, folder: str) -> DataFrame:
-    """Give every piece (piece_id, length) its place: piece_id, sequence_id, offset, skip, part.
+def place_pieces(lengths: np.ndarray, window: int) -> dict[str, np.ndarray]:
+    """Places in windows for the pieces of one block, given their lengths in reading order.
 
-    A piece that a window's border cuts has two rows; ``skip`` counts its ids before the part and
-    ``part`` those in it.  Only the histogram, one row per length class, reaches the driver.
+    Returns arrays with one entry for each part of a piece: ``piece`` (its index), ``window``, ``offset`` (in the window),
+    ``skip`` (tokens of the piece before this part) and ``part`` (tokens in it).  Only a piece that a
+    window's border cuts has two parts.  Each use of a combination is spread evenly over the
+    block, so that pieces meet others from about the same time, and windows are numbered by their pieces' mean index.
     """
     classes = -(-window // STEP)
-    sized = pieces.withColumns({"class": F.ceil(F.col("length") / STEP).cast("int"), "one": F.lit(1)})
-    ranked = written(running_total(sized, ["class"], ["piece_id"], "one", "rank"), f"{folder}/ranked")
-    histogram = {row["class"]: row["count"] for row in ranked.groupBy("class").count().collect()}
-    plan = plan_windows(histogram, classes)
+    kinds = -(-lengths // STEP)
+    counts = np.bincount(kinds, minlength=classes + 1)
+    plan = plan_windows({k: int(n) for k, n in enumerate(counts) if n}, classes)
     filled = max([first + n for _, _, n, first, _ in plan], default=0)
-    spark = pieces.sparkSession
-    places = spark.createDataFrame(plan, "class int, first_piece bigint, pieces bigint, first_window bigint, place int")
-    # At most three rows for each length class and combination in use: a few hundred.
-    mine = [ranked["class"] == places["class"], F.col("rank") >= F.col("first_piece"), F.col("rank") < F.col("first_piece") + F.col("pieces")]
-    planned = ranked.join(F.broadcast(places), mine, "left").select(
-        "piece_id", "length", (F.col("first_window") + F.col("rank") - F.col("first_piece")).alias("sequence_id"), "place"
-    )
-    planned = written(planned, f"{folder}/planned")
-    before = Window.partitionBy("sequence_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    combined = planned.filter("sequence_id is not null").select(
-        "piece_id", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), F.lit(0).cast("bigint").alias("skip"), F.col("length").alias("part")
-    )
-    laid = running_total(planned.filter("sequence_id is null").select("piece_id", "length"), [], ["piece_id"], "length", "at")
-    begin, end = F.col("at"), F.col("at") + F.col("length")
-    border = F.floor(F.col("at") / window) * window + window
-    halves = F.array(
-        F.struct(begin.alias("from"), F.least(end, border).alias("to")),
-        F.struct(F.least(end, border).alias("from"), end.alias("to")),
-    )
-    cut = laid.select("piece_id", "at", F.explode(F.filter(halves, lambda h: h["from"] < h["to"])).alias("h")).select(
-        "piece_id",
-        (F.floor(F.col("h.from") / window) + filled).alias("sequence_id"),
-        F.pmod("h.from", F.lit(window)).alias("offset"),
-        (F.col("h.from") - F.col("at")).alias("skip"),
-        (F.col("h.to") - F.col("h.from")).alias("part"),
-    )
-    return combined.unionByName(cut)
-
+    left = counts.copy()
+    for kind, _, n, _, _ in plan:
+        left[kind] -= n
+    # One slot for each piece: its kind, when in the block it is due, its window (-1: none) and its place there.
+    uses = [(kind, n, first, place) for kind, _, n, first, place in plan] + [(k, int(n), -1, 0) for k, n in enumerate(left) if n]
+    kind = np.concatenate([np.full(n, k) for k, n, _, _ in uses])
+    due = np.concatenate([(np.arange(n) + 0.5) / n for _, n, _, _ in uses])
+    home = np.concatenate([np.arange(n) + first if first >= 0 else np.full(n, -1) for _, n, first, _ in uses])
+    place = np.concatenate([np.full(n, p) for _, n, _, p in uses])
+    piece = np.empty(len(lengths), np.int64)
+    piece[np.lexsort((due, kind))] = np.argsort(kinds, kind="stable")
+
+    planned = home >= 0
+    held = np.zeros((filled, 3), np.int64)
+    held[home[planned], place[planned]] = lengths[piece[planned]]
+    offset = (np.cumsum(held, axis=1) - held)[home[planned], place[planned]]
+
+    rest = np.sort(piece[~planned])
+    end = np.cumsum(lengths[rest])
+    start = end - lengths[rest]
+    border = np.minimum(end, (start // window + 1) * window)
+    over = border < end
+    begin, stop = np.concatenate([start, border[over]]), np.concatenate([border, end[over]])
+
+    pieces = np.concatenate([piece[planned], rest, rest[over]])
+    windows = np.concatenate([home[planned], filled + begin // window])
+    mean = np.bincount(windows, pieces) / np.bincount(windows)
+    number = np.empty(len(mean), np.int64)
+    number[np.argsort(mean, kind="stable")] = np.arange(len(mean))
+    return {
+        "piece": pieces,
+        "window": number[windows],
+        "offset": np.concatenate([offset, begin % window]),
+        "skip": np.concatenate([np.zeros(len(offset), np.int64), begin - np.concatenate([start, start[over]])]),
+        "part": np.concatenate([lengths[piece[planned]], stop - begin]),
+    }
+
+
+def token_pieces(docs: DataFrame, vocabulary_json: bytes, end_id: int, window: int) -> DataFrame:
+    """Encode every whole text of (key, position, text), append ``end_id`` and cut the ids into windows and a rest.
+
+    Returns key, position, first (ids of the document before the piece), size, doc_tokens and the ids as little-endian unsigned
+    32-bit integers.  An empty text has one piece, the end id.
+    """
 
-def pack(docs: DataFrame, vocabulary_json: bytes, end_id: int, folder: str, window: int = 2048, key: str = "doc_id") -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        end, width = np.array([end_id], UINT32).tobytes(), UINT32.itemsize
+        for group in batches_by_size(rows, lambda row: len(row[2])):
+            out: list[tuple] = []
+            for (k, position, _), found in zip(group, word_encoder(vocabulary_json).encode([text for _, _, text in group]), strict=True):
+                ids = found + end
+                n = len(ids) // width
+                out += [(k, position, i, min(window, n - i), n, ids[i * width : (i + window) * width]) for i in range(0, n, window)]
+            kinds = [pa.int64()] * 5 + [pa.binary()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)], ["key", "position", "first", "size", "doc_tokens", "ids"])
+
+    return docs.mapInArrow(cut, "key bigint, position bigint, first bigint, size bigint, doc_tokens bigint, ids binary")
+
+
+def place_blocks(pieces: DataFrame, window: int, folder: str) -> DataFrame:
+    """Give every piece (position, first, size) its place: position, first, sequence_id, offset, skip, part."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(c) for c in zip(*([c.to_numpy() for c in batch.columns] for batch in batches if batch.num_rows), strict=True)]
+        if not columns:
+            return
+        position, first, size = (c[np.lexsort((columns[1], columns[0]))] for c in columns)
+        placed = place_pieces(size, window)
+        piece = placed.pop("piece")
+        block = np.full(len(piece), TaskContext.get().partitionId(), np.int64)
+        yield pa.record_batch({"block": block, "position": position[piece], "first": first[piece], **placed})
+
+    blocks = -(-pieces.count() // BLOCK_PIECES)
+    dealt = pieces.select("position", "first", "size").repartitionByRange(max(1, blocks), "position", "first")
+    placed = written(dealt.mapInArrow(place, "block bigint, position bigint, first bigint, window bigint, offset bigint, skip bigint, part bigint"), f"{folder}/placed")
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
+    bases = placed.groupBy("block").agg((F.max("window") + 1).alias("windows")).select("block", F.coalesce(F.sum("windows").over(before), F.lit(0)).alias("base"))
+    return placed.join(bases, "block").select("position", "first", (F.col("base") + F.col("window")).alias("sequence_id"), "offset", "skip", "part")
+
+
+def pack(docs: DataFrame, vocabulary_json: bytes, end_id: int, folder: str, window: int = 2048, key: str = "doc_id", position: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
-    Returns one row per piece: doc_id, start (ids of its document before it), length, doc_tokens
+    Returns one row per piece: doc_id, position, start (ids of its document before it), length, doc_tokens
     (with the end id), sequence_id, offset (in its sequence, without gaps), ids_crc32 and ids
-    (little-endian unsigned 16-bit integers, so the vocabulary has at most 65,536 entries).
-    Every id lies in exactly one piece.  ``folder`` is new and takes the encoded pieces.
+    (little-endian unsigned 32-bit integers).  Every id lies in exactly one piece.
+
+    ``position`` names a column of different whole numbers by which training reads the rows; sequences are numbered
+    in that order, exactly from block to block and nearly so inside one.  Without it, rows
+    are numbered as they come.  A document that stands in several rows is packed as often, each time with
+    its row's position.  A null text counts as empty; no rows give no pieces.  ``folder`` is new and takes the encoded pieces.
     """
-    encoded = token_pieces(docs, vocabulary_json, end_id, window, key).withColumn("piece_id", F.monotonically_increasing_id())
-    encoded.write.option("compression", "zstd").parquet(f"{folder}/pieces")
+    place = F.col(f"`{position}`").cast("bigint") if position else F.monotonically_increasing_id()
+    texts = docs.select(F.col(f"`{key}`").cast("bigint").alias("key"), place.alias("position"), text_or_empty().alias("text"))
+    encoded = token_pieces(texts, vocabulary_json, end_id, window)
+    encoded.withColumn("crc", F.crc32("ids")).write.option("compression", "zstd").parquet(f"{folder}/pieces")
     pieces = docs.sparkSession.read.parquet(f"{folder}/pieces")
-    placed = pieces.join(place_pieces(pieces.select("piece_id", "length"), window, folder), "piece_id")
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("ids", "skip", "length")), strict=True)
-            ids = [x[2 * skip : 2 * (skip + n)] for x, skip, n in rows]
-            sums = [zlib.crc32(np.frombuffer(x, "<u2").astype(UINT32).tobytes()) for x in ids]
-            rest = batch.drop_columns(["ids", "skip"])
-            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(sums, pa.int64()), pa.array(ids, pa.binary())], [*rest.schema.names, "ids_crc32", "ids"])
-
-    rows = placed.select(
-        F.col("key").alias("doc_id"), (F.col("start") + F.col("skip")).alias("start"), F.col("part").alias("length"), "doc_tokens", "sequence_id", "offset", "skip", "ids"
+    places = written(place_blocks(pieces, window, folder), f"{folder}/places")
+    facts = ["key", "position", "first", "size", "doc_tokens"]
+    # Two joins, so that a caller who wants no ids moves those of cut pieces only.
+    whole = places.join(pieces, ["position", "first"]).filter("part = size").select(*facts, "sequence_id", "offset", "skip", "part", "crc", "ids")
+    part = F.substring("ids", (4 * F.col("skip") + 1).cast("int"), (4 * F.col("part")).cast("int"))
+    cut_places = places.join(places.filter("skip > 0").select("position", "first"), ["position", "first"], "left_semi")
+    cut = cut_places.join(pieces, ["position", "first"]).select(*facts, "sequence_id", "offset", "skip", "part", F.crc32(part).alias("crc"), part.alias("ids"))
+    return whole.unionByName(cut).select(
+        F.col("key").alias("doc_id"),
+        "position",
+        (F.col("first") + F.col("skip")).alias("start"),
+        F.col("part").alias("length"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        F.col("crc").alias("ids_crc32"),
+        "ids",
     )
-    return rows.mapInArrow(finish, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids_crc32 bigint, ids binary")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

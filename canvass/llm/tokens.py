@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ SAFE_CUT = re.compile(r"(?<=[^\s\u2581])(?= [^\s\u2581])")
 WHITE_RUN = re.compile(r"\s\s")
 
 #: A comma or full stop that doesn't follow a letter or number, and so may belong to what is before it.
-LOOSE_MARK = re.compile(r"(?:^|[\W_\u0130])[.,]")
+LOOSE_MARK = re.compile(r"[.,](?<![^\W_\u0130][.,])")
 
 #: A plain word: Latin letters that no normal form changes.
 PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -102,16 +103,17 @@ class WordEncoder:
         split = [self._pieces(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = {p for pieces in split for p in pieces if p not in self.known}
+        new = set().union(*split).difference(self.known)
         plain = {p for p in new if PLAIN_WORD.fullmatch(p)} if self.form in (["\u0120Ab"], ["ab"]) else set()
         model, spaced = self.tokenizer.model, self.form != ["ab"]
         for piece in plain:
             word = piece.replace(" ", "\u0120") if spaced else piece.strip().lower()
             written = word if piece.isascii() else (piece if spaced else word).encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            self.known[piece] = np.array([token.id for token in model.tokenize(written)], UINT32).tobytes()
+            ids = [token.id for token in model.tokenize(written)]
+            self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         rest = list(new - plain)
         for piece, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(encoding.ids, UINT32).tobytes()
+            self.known[piece] = struct.pack(f"<{len(encoding.ids)}I", *encoding.ids)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
     @staticmethod

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from canvass.llm.exact_dedup import create_index, deduplicate, deduplicate_in_batches, digest_documents
 from canvass.llm.mixing import mix, schedule_area, schedule_position
 from canvass.llm.near_dedup import link_texts
-from canvass.llm.packing import pack, plan_windows
+from canvass.llm.packing import pack, place_pieces, plan_windows
 from canvass.llm.personal_data import find_personal_data, redact, span_list
 from canvass.llm.quality import fit_quality, score_quality
 from canvass.llm.sharding import grouping_key, shard_by_bytes
@@ -108,13 +108,36 @@ def test_packed_pieces_cover_every_token_once(docs, folder):
     pieces = pack(docs, vocabulary("byte_bpe_50k.json"), 1, folder, window=64).toPandas()
     for i, ids in enumerate(ids_of("byte_bpe_50k.json")):
         own = pieces[pieces["doc_id"] == i].sort_values("start")
-        assert np.concatenate([np.frombuffer(x, "<u2") for x in own["ids"]]).tolist() == [*ids.tolist(), 1]
-        assert own["ids_crc32"].tolist() == [zlib.crc32(np.frombuffer(x, "<u2").astype(UINT32).tobytes()) for x in own["ids"]]
+        assert np.concatenate([np.frombuffer(x, UINT32) for x in own["ids"]]).tolist() == [*ids.tolist(), 1]
+        assert own["ids_crc32"].tolist() == [zlib.crc32(x) for x in own["ids"]]
     for _, window in pieces.sort_values("offset").groupby("sequence_id"):
         assert window["offset"].tolist() == (window["length"].cumsum() - window["length"]).tolist()
         assert window["length"].sum() <= 64
 
 
+def test_sequences_follow_the_order_of_reading(spark, folder):
+    rows = [(i % 700, 5000 - i, " ".join(["word"] * (i * 37 % 90)), "x", 1) for i in range(1400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, place bigint, text string, first string, position int").repartition(3)
+    pieces = pack(docs, vocabulary("byte_bpe_50k.json"), 1, folder, window=64, position="place").toPandas()
+    assert set(pieces["position"]) == {5000 - i for i in range(1400)}  # each of two readings has its own
+    assert pieces[["position", "sequence_id"]].corr(method="spearman").iloc[0, 1] > 0.95
+    for (_, total), own in pieces.groupby(["position", "doc_tokens"]):
+        assert own.sort_values("start")["length"].cumsum().tolist()[-1] == total
+    assert pieces["length"].sum() > 0.9 * 64 * pieces["sequence_id"].nunique()  # lengths count in steps of 8 of 64 tokens
+
+
+def test_blocks_place_every_token_once():
+    random = np.random.default_rng(3)
+    for lengths in (np.array([1]), np.full(500, 64), np.full(501, 40), random.integers(1, 65, 3000)):
+        placed = place_pieces(lengths, 64)
+        assert np.array_equal(np.bincount(placed["piece"], placed["part"]), lengths)
+        taken = np.zeros((placed["window"].max() + 1, 64), int)
+        for window, offset, part in zip(placed["window"], placed["offset"], placed["part"], strict=True):
+            taken[window, offset : offset + part] += 1
+        assert taken.max() == 1 and (np.diff(taken, axis=1) <= 0).all()  # no overlaps, no gaps
+        assert (placed["skip"] + placed["part"] <= lengths[placed["piece"]]).all()
+
+
 def test_window_plan_uses_no_piece_twice():
     histogram = {1: 40, 3: 40, 4: 7, 2: 5}
     used = [(length, i) for length, first, n, _, _ in plan_windows(histogram, 4) for i in range(first, first + n)]
@@ -167,6 +190,29 @@ def test_near_duplicates_equal_brute_force(docs, folder):
     assert part[9] == 6
 
 
+def test_a_large_group_of_nearly_similar_texts(spark, folder):
+    """400 made-up texts that differ from one another in a few words: some pairs are linked, most just miss it."""
+    random = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(400):
+        words = list(base)
+        for at in random.integers(0, 120, i % 7):
+            words[at] = f"x{random.integers(0, 10**9)}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(117)} for _, t in rows]
+    part = list(range(400))
+    links = [(i, j) for i in range(400) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    for i, j in links:
+        if part[i] != part[j]:
+            low, high = sorted((part[i], part[j]))
+            part = [low if p == high else p for p in part]
+    assert 1 < len(set(part)) < 400 and len(links) < 0.8 * 400 * 399 / 2
+    got = {r["doc_id"]: r["component_id"] for r in link_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), folder, width=4).collect()}
+    assert got == dict(enumerate(part))
+    assert spark.read.parquet(f"{folder}/rest/pairs").count() < 4000
+
+
 def test_personal_data_is_found_and_redacted(docs, folder):
     found = find_personal_data(docs, folder).join(docs.select("doc_id", "text"), "doc_id")
     rows = {r["doc_id"]: r for r in found.select("doc_id", span_list(F.col("base")).alias("base"), redact(F.col("text"), F.col("base")).alias("clean")).collect()}

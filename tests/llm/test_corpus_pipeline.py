@@ -41,10 +41,19 @@ def test_each_stage_does_its_work(spark, corpus):
     assert sorted(kept["exact copies"]) == sorted({*ids(docs)} - {1, 303})  # the largest id of each text stays, once
     assert 2 in kept["near copies"] and 302 not in kept["near copies"]
     assert set(kept["mixture"]) <= {*ids(docs)}
-    packed = stages["packing"](spark, docs.dropDuplicates(["doc_id"]), corpus)
+    packed = stages["packing"](spark, docs, corpus)
+    assert packed.select("position").distinct().count() == docs.count()
     assert set(ids(packed)) == set(ids(docs)) and packed.groupBy("sequence_id").sum("length").filter("`sum(length)` > 2048").count() == 0
 
 
+def test_packing_keeps_the_order_of_the_mixture(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id * 7 % 3000 as doc_id", "repeat('some words ', cast(id * 7 % 3000 % 400 as int)) as text")
+    docs.orderBy("doc_id").write.parquet(f"{tmp_path}/mixed")
+    packed = dict(STAGES)["packing"](spark, spark.read.parquet(f"{tmp_path}/mixed"), "").toPandas()
+    assert packed.groupby("position")["doc_id"].first().tolist() == list(range(3000))
+    assert packed[["position", "sequence_id"]].corr(method="spearman").iloc[0, 1] > 0.95
+
+
 def test_no_documents(spark, corpus, tmp_path):
     spark.read.parquet(f"{corpus}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     spark.read.parquet(f"{corpus}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
