@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.llm.corpus import read_documents, word_count
+from canvass.llm.corpus import read_documents, stored_order, word_count
 from canvass.llm.exact_dedup import deduplicate_in_batches, digest_documents
 from canvass.llm.mixing import cycling_schedules, mix
 from canvass.llm.near_dedup import link_texts
@@ -65,8 +65,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in sequences of at most 2048, one row per piece of a document."""
-    return pack(docs, vocabulary("byte_bpe_50k.json"), end_id=1, folder=new_output_dir(spark, "pipeline/pack"))
+    """Token ids in sequences of at most 2048, one row per piece of a document.
+
+    Sequences follow the order in which ``docs``, a stored table, was written: that of the mixture.
+    ``position`` tells repeated readings of a document apart.
+    """
+    placed = docs.select("doc_id", "text", stored_order(docs).alias("position"))
+    return pack(placed, vocabulary("byte_bpe_50k.json"), end_id=1, folder=new_output_dir(spark, "pipeline/pack"), position="position")
 
 
 STAGES = [
