@@ -187,9 +187,10 @@ def _across(shared: DataFrame, parts: DataFrame, facts: DataFrame, similarity: f
     known = shared.join(parts, "id", "left").select("band", "place", "id", F.coalesce("component_id", "id").alias("component"))
     mixed = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_members = written(known.join(mixed.select("band"), "band"), f"{folder}/open")
-    seconds = open_members.select(F.col("band").alias("second"), "id", F.col("place").alias("last"))
-    divided = open_members.join(seconds, "id").filter(F.col("last") > F.col("place"))
-    members = divided.select("band", "second", "id", "component", "last").join(facts, "id")
+    own = F.array_sort(F.collect_list(F.struct("place", "band")))  # one for each band at most
+    texts = open_members.groupBy("id").agg(F.min("component").alias("component"), own.alias("own")).join(facts, "id")
+    twos = F.transform("own", lambda a, i: F.transform(F.slice("own", i + 2, F.size("own")), lambda b: F.struct(a["band"].alias("band"), b["band"].alias("second"), b["place"].alias("last"))))
+    members = texts.withColumn("two", F.explode(F.flatten(twos))).select("two.*", "component", *facts.columns)
     x, y = members.alias("x"), members.alias("y")
     met = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "second")]
     other = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
