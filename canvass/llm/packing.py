@@ -203,10 +203,12 @@ def pack(docs: DataFrame, vocabulary_json: bytes, end_id: int, folder: str, wind
     pieces = docs.sparkSession.read.parquet(f"{folder}/pieces")
     places = written(place_blocks(pieces, window, folder), f"{folder}/places")
     facts = ["key", "position", "first", "size", "doc_tokens"]
-    # Two joins, so that a caller who wants no ids moves those of cut pieces only.
+    # Two joins, so that a caller who wants no ids reads those for cut pieces only.  These are few and stored
+    # first: Spark then knows their size, and broadcasts them instead of moving all ids where that is small.
     whole = places.join(pieces, ["position", "first"]).filter("part = size").select(*facts, "sequence_id", "offset", "skip", "part", "crc", "ids")
     part = F.substring("ids", (4 * F.col("skip") + 1).cast("int"), (4 * F.col("part")).cast("int"))
     cut_places = places.join(places.filter("skip > 0").select("position", "first"), ["position", "first"], "left_semi")
+    cut_places = written(cut_places, f"{folder}/cut")
     cut = cut_places.join(pieces, ["position", "first"]).select(*facts, "sequence_id", "offset", "skip", "part", F.crc32(part).alias("crc"), part.alias("ids"))
     return whole.unionByName(cut).select(
         F.col("key").alias("doc_id"),
