@@ -134,16 +134,25 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
 def mark_frequent(texts: DataFrame, words: int, least: int, marks: list[np.ndarray]) -> np.ndarray:
     """A table of bits, set for each fingerprint of so many words that occurs at least ``least`` times.
 
-    Only the table, of fixed size, reaches the driver.
+    A few rarer ones may be marked too, none is missed.  Only the table, of fixed size, reaches the driver.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
-            found, n = np.unique(batch.phrases(words, marks)[1], return_counts=True)
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["fingerprint", "n"])
+    # Fingerprints travel in packets: their first bits choose the packet, 32 more tell them apart well enough for a mark.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packet_bits = (8 * partitions).bit_length()
 
-    counts = texts.mapInArrow(count, "fingerprint bigint, n bigint").groupBy("fingerprint").agg(F.sum("n").alias("n"))
-    place = F.shiftrightunsigned("fingerprint", 64 - MARK_BITS) + 1
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _batches(batches):
+            found, n = np.unique(batch.phrases(words, marks)[1] >> np.uint64(32 - packet_bits), return_counts=True)
+            found = np.repeat(found, np.minimum(n, least))  # as often as it matters
+            packets, first = np.unique(found >> np.uint64(32), return_index=True)
+            rest = pa.ListArray.from_arrays(pa.array(np.append(first, len(found)).astype(np.int32)), pa.array(found.astype(np.uint32).view(np.int32)))
+            yield pa.record_batch([pa.array(packets.astype(np.int32)), rest], ["packet", "rest"])
+
+    packed = texts.mapInArrow(pack, "packet int, rest array<int>").repartition("packet")
+    counts = packed.select("packet", F.explode("rest").alias("rest")).groupBy("packet", "rest").agg(F.count(F.lit(1)).alias("n"))
+    whole = F.shiftleft(F.col("packet").cast("bigint"), 32) + F.col("rest").cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))
+    place = F.shiftright(whole, packet_bits + 32 - MARK_BITS) + 1
     frequent = counts.filter(F.col("n") >= least).select(place.alias("place"))
     pages = frequent.groupBy(F.bitmap_bucket_number("place").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     table = np.zeros((1 << MARK_BITS) // 8, np.uint8)
