@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,10 @@ from canvass.llm.tokens import batches_by_size
 from canvass.plans.workspace import new_output_dir, written
 
 #: Bytes of text that a task hashes at once; a longer text is hashed alone.
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 21
+
+#: Batches whose fingerprints are sent together.
+SENT_TOGETHER = 8
 
 #: Frequent fingerprints are marked in a table of 2 to this power of bits (8 MB).  Its size never grows; the fuller
 #: it gets, the more rare phrases are counted in vain.
@@ -52,7 +56,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The Rabin-Karp fingerprint of values[start:stop] for each start and stop, from one prefix polynomial."""
-    powers, inverses = _powers(max(BATCH_BYTES, 1 << len(values).bit_length()))
+    powers, inverses = _powers(max(2 * BATCH_BYTES, 1 << len(values).bit_length()))
     prefix = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * inverses[: len(values)], out=prefix[1:])
     hashes = (prefix[stops] - prefix[starts]) * powers[stops]
@@ -142,8 +146,9 @@ def mark_frequent(texts: DataFrame, words: int, least: int, marks: list[np.ndarr
     packet_bits = (8 * partitions).bit_length()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
-            found, n = np.unique(batch.phrases(words, marks)[1] >> np.uint64(32 - packet_bits), return_counts=True)
+        hashed = (batch.phrases(words, marks)[1] >> np.uint64(32 - packet_bits) for batch in _batches(batches))
+        for group in batched(hashed, SENT_TOGETHER):
+            found, n = np.unique(np.concatenate(group), return_counts=True)
             found = np.repeat(found, np.minimum(n, least))  # as often as it matters
             packets, first = np.unique(found >> np.uint64(32), return_index=True)
             rest = pa.ListArray.from_arrays(pa.array(np.append(first, len(found)).astype(np.int32)), pa.array(found.astype(np.uint32).view(np.int32)))
@@ -178,9 +183,11 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
             same = batch.same_words()
             for words in range(1, longest + 1):
                 own, n = batch.counted(words, marks, same)
-                languages = pa.array([batch.languages[i] for i in batch.text[own]], pa.string())
-                phrases = pa.array([batch.cut(i, words) for i in own.tolist()], pa.binary())
-                yield pa.record_batch([languages, phrases, pa.array(np.full(len(own), words, np.int32)), pa.array(n)], ["lang", "phrase", "words", "n"])
+                # In order, phrases that begin alike stand together and take less room in the shuffle.
+                rows = sorted((batch.languages[text], batch.cut(i, words), k) for text, i, k in zip(batch.text[own].tolist(), own.tolist(), n.tolist(), strict=True))
+                languages, phrases, counts = zip(*rows, strict=True) if rows else ((), (), ())
+                columns = [pa.array(languages, pa.string()), pa.array(phrases, pa.binary()), pa.array([words] * len(rows), pa.int32()), pa.array(counts, pa.int64())]
+                yield pa.record_batch(columns, ["lang", "phrase", "words", "n"])
 
     found = texts.mapInArrow(read, "lang string, phrase binary, words int, n bigint")
     counts = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("n").alias("n"))
