@@ -244,6 +244,57 @@ def test_personal_data_in_wider_forms_is_added(spark, folder):
     assert not any(spans for i, spans in added.items() if i not in want)
 
 
+def test_secrets_are_added(spark, folder):
+    # Made-up tokens and passwords; commit hashes and long words look alike but are none.
+    rows, want = [], {}
+    for i in range(1000):
+        value = hashlib.sha1(str(i).encode()).hexdigest()
+        text, secret = [
+            (f'then token = "{value}" and so on', value),
+            (f"password: {value[:20]}### and so on", value[:20]),
+            (f"see commit {value} and so on", None),
+            ("a token of Donaudampfschifffahrtsgesellschaft and so on", None),
+            (f"the secret is {value}", value),
+        ][i % 5]
+        rows.append((i, text))
+        want[i] = [secret] if secret else []
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), folder).collect()
+    added = {r["doc_id"]: [rows[r["doc_id"]][1][s["begin"] : s["end"]] for s in r["spans"] if s["kind"] == 4] for r in found}
+    # A run of digits inside a value can pass for a card number; such a plain case stays, and the value isn't added.
+    clear = [r["doc_id"] for r in found if not r["base"]]
+    assert len(clear) > 950 and [added[i] for i in clear] == [want[i] for i in clear]
+
+
+def plain_spans(text: str) -> str:
+    """The plain cases by the patterns as they are defined, one match after the other."""
+
+    def luhn(digits: str) -> bool:
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    def digits(match: str) -> str:
+        return re.sub("[^0-9]", "", match)
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    return ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m[0]))
+
+
+def test_plain_personal_data_equals_brute_force(spark, folder):
+    random = np.random.default_rng(11)
+    parts = ["a", "b.c", "@", "@", ".", ".", "-", " ", "+", "+1", "(", ")", "é", "😀", "_", "\n", "1", "25", "256", "0", "4111 1111", "4111-1111", "555", "1.2.3", "x@y.z"]
+    rows = [(i, "".join(random.choice(parts, random.integers(1, 40)))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("base", F.lit("clashes"))
+    got = {r["doc_id"]: r["found"] for r in find_personal_data(docs, folder).select("doc_id", span_list(F.col("base")).alias("found")).collect()}
+    want = {i: plain_spans(text) for i, text in rows}
+    assert all(any(kind in found for found in want.values()) for kind in ("email", "ip", "card", "phone"))
+    assert got == want
+
+
 def test_vector_links_equal_brute_force(spark, folder):
     random = np.random.default_rng(5)
     vectors = random.standard_normal((300, 32))
