@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.calendar import try_parse_submitted_at
+from canvass.operators.rows import packed
 
 
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
@@ -35,9 +36,15 @@ def schema_profile(df: DataFrame) -> DataFrame:
     return types.join(long, "column_name").select("position", "column_name", "data_type", "non_null")
 
 
+def _row_groups(df: DataFrame) -> DataFrame:
+    """Each distinct row, packed, and how often it occurs, ``_n``."""
+    rows = packed(df)
+    return rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row: ``duplicate_rows`` = rows minus distinct rows (null equals null)."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    groups = _row_groups(df)
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
