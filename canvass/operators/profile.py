@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.calendar import try_parse_submitted_at
-from canvass.operators.rows import packed
+from canvass.operators.rows import packed, unpacked
 
 
 def row_count(df: DataFrame, name: str = "rows") -> DataFrame:
@@ -117,7 +117,7 @@ def cleaning_audit(raw: DataFrame, impute_col: str = "self_employed", ts_col: st
     filling with the mode, and the first and last parsed submission time among the
     deduplicated rows.  Deduplication runs once and all figures come from its groups.
     """
-    groups = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    groups = unpacked(_row_groups(raw), raw, "_n")
     ts = try_parse_submitted_at(F.col(ts_col))
     answers = groups.groupBy(F.col(impute_col).alias("_answer")).agg(
         F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_clean"), F.min(ts).alias("_first"), F.max(ts).alias("_last")

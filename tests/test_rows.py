@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from canvass.operators.profile import duplicate_count
+from canvass.operators.profile import cleaning_audit, duplicate_count
 from canvass.operators.rows import packed, unpacked
 
 
@@ -27,3 +27,10 @@ def test_duplicates_are_counted_by_packed_rows(spark):
     df = spark.createDataFrame([("x", None, "y")] * 3 + [("x", "", "y")], "a string, b string, c string")
     assert duplicate_count(df).first()[0] == 2
     assert "hashpartitioning(_texts" in plan_of(duplicate_count(df))
+
+
+def test_the_audit_groups_packed_rows(spark):
+    df = spark.createDataFrame([("1/2/2020 3:04", "No")] * 3 + [("1/2/2020 3:04", None)], "submitted_at string, self_employed string")
+    audit = cleaning_audit(df)
+    assert tuple(audit.first())[:6] == (4, 2, 2, 1, "No", 0)
+    assert "hashpartitioning(_texts" in plan_of(audit)
