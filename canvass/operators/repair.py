@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.missing import null_if_missing
+from canvass.plans.workspace import new_output_dir, written
 
 #: White space of any script.
 BLANK = r"(?U)\s+"
@@ -43,15 +44,18 @@ def repair_answers(df: DataFrame, codebook: DataFrame, coded: Sequence[str], fre
     for case and spacing becomes that label (the smallest, if several fit); other values stay.  In a ``free`` column all
     values that are one answer take its usual spelling.
 
-    Only values that change are joined to: a short table for each column, which Spark broadcasts if it is small.
+    Only values that change are joined to: a short table for each column.  Those of ``free`` columns are stored first, so
+    that Spark knows their size and broadcasts them if they are small; otherwise all rows with a common answer
+    would go to one task.
     """
+    folder = new_output_dir(df.sparkSession, "usual_spellings")
     columns = df.columns
     df = df.withColumns({c: F.when(null_if_missing(trimmed(c)).isNotNull(), F.col(c)) for c in (*coded, *free, *untouched)})
+    spellings = {c: written(usual_spellings(df.select(c), c).toDF("_value", "_spelling"), f"{folder}/{i}") for i, c in enumerate(free)}
     labels = codebook.select("column_name", "label", F.explode(F.array("label", "display_label")).alias("text"))
     for c in coded:
         fitting = labels.filter(F.col("column_name") == c).groupBy(bare("text").alias("_bare")).agg(F.min("label").alias("_label"))
         df = df.join(fitting, bare(c) == F.col("_bare"), "left").withColumn(c, F.coalesce("_label", c)).drop("_bare", "_label")
     for c in free:
-        spellings = usual_spellings(df.select(c), c).toDF("_value", "_spelling")
-        df = df.join(spellings, F.col(c) == F.col("_value"), "left").withColumn(c, F.coalesce("_spelling", c)).drop("_value", "_spelling")
+        df = df.join(spellings[c], F.col(c) == F.col("_value"), "left").withColumn(c, F.coalesce("_spelling", c)).drop("_value", "_spelling")
     return df.select(*columns)

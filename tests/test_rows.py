@@ -5,7 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from canvass.operators.profile import cleaning_audit, duplicate_count
+from canvass.operators.repair import repair_answers
 from canvass.operators.rows import packed, unpacked
 
 
@@ -34,3 +37,16 @@ def test_the_audit_groups_packed_rows(spark):
     audit = cleaning_audit(df)
     assert tuple(audit.first())[:6] == (4, 2, 2, 1, "No", 0)
     assert "hashpartitioning(_texts" in plan_of(audit)
+
+
+def test_rows_with_a_common_answer_stay_where_they_are(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 100 == 0, "north  land").otherwise("North Land").alias("country"))
+    codebook = spark.createDataFrame([], "column_name string, label string, display_label string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        repaired = repair_answers(rows, codebook, [], ["country"])
+        assert "hashpartitioning" not in plan_of(repaired)
+        assert [tuple(r) for r in repaired.distinct().collect()] == [("North Land",)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
