@@ -5,8 +5,8 @@ propose further, overlapping spans, such as a phone number without its plus sign
 is spelt out.  Gradient-boosted trees judge these by format and by the words before them.  The trees
 learn on the corpus itself: positive examples are spans that the strict rules accept, rewritten into
 the wider forms; negative ones are proposals that can't be right, such as a wrong check digit.  A
-proposal is added if it could be right and its score reaches the level at which, on held-out examples,
-nearly all are positive ones.
+proposal is added if it could be right and its score reaches the level at which nearly all examples, scored by
+trees that didn't learn on them, are positive ones.
 
 Secrets have no strict pattern, so all of them come through the trees: strings assigned to a name such as
 ``password`` are the positive examples, long words and strings without such a name nearby the negative ones.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,10 +57,12 @@ CUES = (r"(?i)mail|contact|write", r"(?i)\bip\b|server|host|address", r"(?i)card
 #: An address in any form: a full stop with a space after it ends a sentence, and the last part has letters only.
 ADDRESS = r"^[A-Za-z0-9][A-Za-z0-9._%+-]*+ ?(?:[(\[]at[)\]]|@) ?[A-Za-z0-9-]++(?:(?: ?[(\[]dot[)\]] ?|\.)[A-Za-z0-9-]++)*(?: ?[(\[]dot[)\]] ?|\.)[A-Za-z]{2,}$"
 
-#: Examples that the trees learn from at most, and the share of positive ones that a threshold needs.
-TRAINING_SPANS = 50_000
+#: The share of positive examples that a threshold needs.
 PRECISION = 0.98
 
+#: Parts of the examples; each is scored by trees that learnt on the rest.
+PARTS = 2
+
 
 def _digits(span: Column) -> Column:
     return F.regexp_replace(span, "[^0-9]", "")
@@ -168,37 +170,44 @@ def propose(spans: DataFrame) -> DataFrame:
     return wide.select("row_id", "kind", "begin", "end", "label", *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in features.items()])
 
 
-def judge(proposals: DataFrame, training: int = TRAINING_SPANS, precision: float = PRECISION) -> DataFrame:
+def _trees(examples: DataFrame) -> GBTClassificationModel | None:
+    """Trees fitted to weighted examples, or None if these are all of one sort."""
+    if examples.select("label").distinct().count() < 2:
+        return None
+    return GBTClassifier(labelCol="label", weightCol="n", maxIter=20, maxDepth=4, seed=7).fit(examples)
+
+
+def judge(proposals: DataFrame, folder: str, precision: float = PRECISION) -> DataFrame:
     """The open proposals that the trees accept: row_id, kind, begin, end.
 
-    The trees learn on at most about ``training`` examples, chosen by hash; every fifth of them is
-    held out to set the threshold of each kind.  Without examples of both sorts, none is added.
+    The trees learn on all examples; those with equal features count together, by their number.  The
+    threshold of each kind comes from all examples too: each half of them, dealt by hash, is scored by trees that
+    learnt on the rest.  Without examples of both sorts, none is added.  ``folder`` is new.
     """
     names = [c for c in proposals.columns if c.startswith("f_")]
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(proposals)
-    pick = F.xxhash64("row_id", "begin", "kind")
-    examples = vectors.filter("label is not null")
-    total = examples.count()
-    share = min(1.0, training / max(total, 1))
-    sample = examples.withColumn("pick", F.pmod(pick, F.lit(1_000_000))).filter(F.col("pick") < int(share * 1_000_000))
-    learn = sample.filter(F.col("pick") % 5 != 0)
-    if learn.select("label").distinct().count() < 2:
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    part = F.pmod(F.xxhash64("row_id", "begin", "kind"), F.lit(PARTS)).alias("part")
+    counts = proposals.filter("label is not null").groupBy("kind", "label", *names, part).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    examples = assembler.transform(written(counts, folder))
+    model = _trees(examples)
+    if model is None:
         return proposals.select("row_id", "kind", "begin", "end").filter(F.lit(False))
-    model = GBTClassifier(labelCol="label", maxIter=20, maxDepth=4, seed=7).fit(learn)
     level = F.floor(vector_to_array("probability")[1] * 100).cast("int")
-    held = model.transform(sample.filter(F.col("pick") % 5 == 0)).groupBy("kind", level.alias("level"))
-    counts = held.agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("all")).collect()  # at most 101 levels of each kind
+    scores = []
+    for i in range(PARTS):
+        other = _trees(examples.filter(F.col("part") != i))
+        if other is not None:
+            by_level = other.transform(examples.filter(F.col("part") == i)).groupBy("kind", level.alias("level"))
+            scores += by_level.agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("all")).collect()  # at most 101 levels of each kind
     reach = F.lit(False)
     for kind in range(len(KINDS)):
-        good = total = 0
-        threshold = None
-        for row in sorted((r for r in counts if r["kind"] == kind), key=lambda r: -r["level"]):
-            good, total = good + row["good"], total + row["all"]
-            if good >= precision * total:
-                threshold = row["level"]
-        if threshold is not None:
-            reach = reach | ((F.col("kind") == kind) & (level >= threshold))
-    return model.transform(vectors.filter("label is null")).filter(reach).select("row_id", "kind", "begin", "end")
+        own = [r for r in scores if r["kind"] == kind]
+        for threshold in sorted({r["level"] for r in own}):
+            above = [r for r in own if r["level"] >= threshold]
+            if sum(r["good"] for r in above) >= precision * sum(r["all"] for r in above):
+                reach = reach | ((F.col("kind") == kind) & (level >= threshold))
+                break
+    return model.transform(assembler.transform(proposals.filter("label is null"))).filter(reach).select("row_id", "kind", "begin", "end")
 
 
 def find_personal_data(docs: DataFrame, folder: str) -> DataFrame:
@@ -215,7 +224,7 @@ def find_personal_data(docs: DataFrame, folder: str) -> DataFrame:
     scanned = written(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct(*rest).alias("row"), found.alias("found")), f"{folder}/scanned")
     spans = written(find_spans(scanned.select("row_id", "found")), f"{folder}/matches")
     base = spans.filter(F.col("pattern") < len(STRICT)).withColumnRenamed("pattern", "kind").filter(is_valid(F.col("kind"), F.col("span")))
-    added = judge(written(propose(spans), f"{folder}/proposals"))
+    added = judge(written(propose(spans), f"{folder}/proposals"), f"{folder}/examples")
     every = base.select("row_id", "kind", "begin", "end", F.lit(False).alias("added")).unionByName(added.withColumn("added", F.lit(True)))
     order = Window.partitionBy("row_id").orderBy("begin", "end")
     base_end, base_begin = F.when(~F.col("added"), F.col("end")), F.when(~F.col("added"), F.col("begin"))

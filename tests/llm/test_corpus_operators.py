@@ -14,7 +14,7 @@ from canvass.llm.exact_dedup import create_index, deduplicate, deduplicate_in_ba
 from canvass.llm.mixing import mix, schedule_area, schedule_position
 from canvass.llm.near_dedup import link_texts
 from canvass.llm.packing import pack, place_pieces, plan_windows
-from canvass.llm.personal_data import find_personal_data, redact, span_list
+from canvass.llm.personal_data import find_personal_data, judge, redact, span_list
 from canvass.llm.quality import fit_quality, score_quality
 from canvass.llm.sharding import grouping_key, shard_by_bytes
 from canvass.llm.token_files import read_token_files, write_token_files
@@ -284,6 +284,16 @@ def plain_spans(text: str) -> str:
     return ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m[0]))
 
 
+def test_every_example_counts_for_the_threshold(spark, folder):
+    # 60,000 examples made up for the test; of those with the open proposal's features 97 percent are right.
+    i = F.col("id")
+    shown = F.when(i < 30_000, i % 100 >= 3).otherwise(False).cast("double")
+    rows = spark.range(60_000).select(i.alias("row_id"), F.lit(2).alias("kind"), i.alias("begin"), (i + 9).alias("end"), shown.alias("label"), (i < 30_000).cast("double").alias("f_cue"))
+    proposals = rows.unionByName(spark.sql("select 60000L row_id, 2 kind, 0L begin, 9L end, cast(null as double) label, 1D f_cue"))
+    assert judge(proposals, f"{folder}/examples", precision=0.96).count() == 1
+    assert spark.read.parquet(f"{folder}/examples").agg(F.sum("n")).first()[0] == 60_000
+
+
 def test_plain_personal_data_equals_brute_force(spark, folder):
     random = np.random.default_rng(11)
     parts = ["a", "b.c", "@", "@", ".", ".", "-", " ", "+", "+1", "(", ")", "é", "😀", "_", "\n", "1", "25", "256", "0", "4111 1111", "4111-1111", "555", "1.2.3", "x@y.z"]
