@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 
 from canvass.functions.calendar import day_name_of, parse_submitted_at, season_of
 from canvass.functions.codes import encode_column, recode_column
+from canvass.operators.rows import packed, unpacked
 from canvass.schema import BINARY_CODEBOOK, CODED_COLUMNS, ENCODED_COLUMNS, ORDINAL_COLUMNS, SUBMITTED_AT_FORMAT
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
     """One row per set of identical rows over all columns (null equals null).
 
-    Planned as a hash aggregate on all columns: the partial aggregate collapses repeated
-    copies inside each task before the shuffle, so a row repeated many times costs one
-    shuffled row per task.
+    The texts of a row are packed into one, and rows are dealt out by them before copies are
+    removed.  Removing copies before the shuffle too would make each task hold nearly all rows it
+    reads, and spill most of them, as few survey rows have copies.
     """
-    return df.dropDuplicates()
+    rows = packed(df)
+    return unpacked(rows.repartition(*rows.columns).distinct(), df)
 
 
 def column_mode(df: DataFrame, col: str) -> DataFrame:

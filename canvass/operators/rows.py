@@ -32,5 +32,5 @@ def packed(df: DataFrame) -> DataFrame:
 def unpacked(rows: DataFrame, like: DataFrame, *more: str) -> DataFrame:
     """The columns of ``like`` from its packed ``rows``, and the columns ``more`` that were added to them."""
     texts = _texts(like)
-    parts = rows.withColumn("_texts", F.transform(F.split("_texts", BETWEEN), _plain))
-    return parts.select(*[F.col("_texts")[texts.index(c)].alias(c) if c in texts else F.col(f"`{c}`") for c in like.columns], *more)
+    parts = rows.withColumn("_texts", F.split("_texts", BETWEEN))
+    return parts.select(*[_plain(F.col("_texts")[texts.index(c)]).alias(c) if c in texts else F.col(f"`{c}`") for c in like.columns], *more)

@@ -7,6 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from canvass.operators.clean import drop_duplicates
 from canvass.operators.profile import cleaning_audit, duplicate_count
 from canvass.operators.repair import repair_answers
 from canvass.operators.rows import packed, unpacked
@@ -32,6 +33,15 @@ def test_duplicates_are_counted_by_packed_rows(spark):
     assert "hashpartitioning(_texts" in plan_of(duplicate_count(df))
 
 
+def test_copies_are_removed_after_packed_rows_were_dealt_out(spark):
+    rows = [(1, "x", None), (1, "x", ""), (None, "x", None), (1, "\u0001", "\u0002n")]
+    once = drop_duplicates(spark.createDataFrame(rows * 3, "n int, a string, b string"))
+    assert once.columns == ["n", "a", "b"] and sorted(map(repr, map(tuple, once.collect()))) == sorted(map(repr, rows))
+    steps = [line for line in plan_of(once).split("Initial Plan")[0].splitlines() if "Exchange" in line or "Aggregate" in line]
+    assert "Exchange hashpartitioning(n" in steps[-1] and "_texts" in steps[-1]  # the first step stands last
+    assert sum("Exchange" in line for line in steps) == 1
+
+
 def test_the_audit_groups_packed_rows(spark):
     df = spark.createDataFrame([("1/2/2020 3:04", "No")] * 3 + [("1/2/2020 3:04", None)], "submitted_at string, self_employed string")
     audit = cleaning_audit(df)
