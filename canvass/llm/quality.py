@@ -150,11 +150,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folder: str, labelled: int =
         for_words = guesses.withColumn("label", sure["by_meta"]).filter("label is not null").select("label", "words_seen")
         for_meta = written(guesses.withColumn("label", sure["by_words"]).filter("label is not null").select("label", "meta_seen"), f"{folder}/taught-{number}")
         taught = by_words.fit(learn.select("label", "words_seen").unionByName(for_words).coalesce(tasks)), by_meta.fit(learn.select("label", "meta_seen").unionByName(for_meta).coalesce(tasks))
-        before, after = _losses(_with_scores(held, words, meta)), _losses(_with_scores(held, *taught))
+        before, after = _losses(answers), _losses(_with_scores(held, *taught))
         if after[0] >= before[0] and after[1] >= before[1]:
             break
         words, meta = (new if b < a else old for old, new, a, b in zip((words, meta), taught, before, after, strict=True))
-    both = LogisticRegression(featuresCol="scores", labelCol="label", regParam=0.001).fit(_with_scores(held, words, meta))
+    # Stored first: every step of the fit sends out its plan, which would hold both models.
+    scores = written(_with_scores(held, words, meta).select("label", "scores"), f"{folder}/scores")
+    both = LogisticRegression(featuresCol="scores", labelCol="label", regParam=0.001).fit(scores)
     return QualityModel(words, meta, both)
 
 

@@ -357,6 +357,9 @@ def test_quality_learns_from_every_page(spark, folder):
     labels = pages.filter("doc_id < 300").select("doc_id", (F.col("doc_id") % 3 != 0).cast("int").alias("quality"), F.lit(0).alias("toxic"))
     assert fit_quality(pages, labels, folder, rounds=1) is not None
     assert spark.read.parquet(f"{folder}/features").count() == 9000
+    # Calibration starts from stored scores of the held-out pages, not from a plan with both models.
+    scores, held = spark.read.parquet(f"{folder}/scores"), spark.read.parquet(f"{folder}/labels").filter("fold = 0")
+    assert scores.columns == ["label", "scores"] and scores.count() == held.count() > 0
 
 
 def test_empty_tables_give_no_rows(spark, folder):
