@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -116,6 +116,17 @@ def _losses(answers: DataFrame) -> tuple[float, float]:
     return tuple(answers.agg(*[F.avg(-F.log(F.greatest(r, F.lit(1e-6)))) for r in right]).first())
 
 
+def _fitted(learner: Estimator, pages: DataFrame) -> Transformer:
+    """Fit, then have Java collect the garbage of Spark's driver.
+
+    Every step of a fit leaves vectors with a number for each of ``TERMS``.  Java frees such large arrays late and enlarges
+    its heap instead, so that without this each fit adds to the memory that the former ones took.
+    """
+    model = learner.fit(pages)
+    pages.sparkSession.sparkContext._jvm.System.gc()
+    return model
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, folder: str, labelled: int = LABELLED, rounds: int = ROUNDS, key: str = "doc_id", keep: Sequence[str] = ()) -> QualityModel | None:
     """Learn to tell bad documents (low quality or toxic) from good ones.
 
@@ -142,21 +153,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folder: str, labelled: int =
     # Not standardised: scaling would give a word more weight the rarer it is, and the rarest only name single pages.
     by_words = LogisticRegression(featuresCol="words_seen", labelCol="label", regParam=0.001, standardization=False, maxIter=30)
     by_meta = RandomForestClassifier(featuresCol="meta_seen", labelCol="label", numTrees=30, maxDepth=7, seed=7)
-    words, meta = by_words.fit(learn), by_meta.fit(learn)
+    words, meta = _fitted(by_words, learn), _fitted(by_meta, learn)
     for number in range(rounds):
         answers = written(_with_scores(held, words, meta).select("label", "by_words", "by_meta"), f"{folder}/answers-{number}")
         sure = {name: _sure(answers, name, SURE) for name in ("by_words", "by_meta")}
         guesses = _with_scores(open_pages, words, meta)
         for_words = guesses.withColumn("label", sure["by_meta"]).filter("label is not null").select("label", "words_seen")
         for_meta = written(guesses.withColumn("label", sure["by_words"]).filter("label is not null").select("label", "meta_seen"), f"{folder}/taught-{number}")
-        taught = by_words.fit(learn.select("label", "words_seen").unionByName(for_words).coalesce(tasks)), by_meta.fit(learn.select("label", "meta_seen").unionByName(for_meta).coalesce(tasks))
+        taught = (
+            _fitted(by_words, learn.select("label", "words_seen").unionByName(for_words).coalesce(tasks)),
+            _fitted(by_meta, learn.select("label", "meta_seen").unionByName(for_meta).coalesce(tasks)),
+        )
         before, after = _losses(answers), _losses(_with_scores(held, *taught))
         if after[0] >= before[0] and after[1] >= before[1]:
             break
         words, meta = (new if b < a else old for old, new, a, b in zip((words, meta), taught, before, after, strict=True))
     # Stored first: every step of the fit sends out its plan, which would hold both models.
     scores = written(_with_scores(held, words, meta).select("label", "scores"), f"{folder}/scores")
-    both = LogisticRegression(featuresCol="scores", labelCol="label", regParam=0.001).fit(scores)
+    both = _fitted(LogisticRegression(featuresCol="scores", labelCol="label", regParam=0.001), scores)
     return QualityModel(words, meta, both)
 
 

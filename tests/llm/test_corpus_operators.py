@@ -362,6 +362,18 @@ def test_quality_learns_from_every_page(spark, folder):
     assert scores.columns == ["label", "scores"] and scores.count() == held.count() > 0
 
 
+def test_quality_fits_leave_no_garbage_on_the_driver(spark, folder):
+    def collections():
+        beans = spark.sparkContext._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+        return sum(bean.getCollectionCount() for bean in beans if "Old" in bean.getName() or "MarkSweep" in bean.getName())
+
+    pages = spark.range(600).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "buy now").otherwise("a calm page").alias("text"), F.lit("en").alias("lang"), F.lit("web").alias("source"))
+    labels = pages.select("doc_id", (F.col("doc_id") % 3 != 0).cast("int").alias("quality"), F.lit(0).alias("toxic"))
+    before = collections()
+    assert fit_quality(pages, labels, folder, rounds=0) is not None
+    assert collections() - before >= 3  # one after each fit: words, metadata, calibration
+
+
 def test_empty_tables_give_no_rows(spark, folder):
     none = spark.createDataFrame([], SCHEMA)
     index = f"test_empty_{folder.rsplit('/', 1)[-1]}"
